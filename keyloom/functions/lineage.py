@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Relative path: entity directory, then a run directory in either layout.
-_PATH_REGEX = r"(?:^|/)([^/]+)/(?:run=)?([^/]+)/[^/]+$"
+# A partitioned Spark sink also names the entity directory ``entity=<entity>``.
+_PATH_REGEX = r"(?:^|/)(?:entity=)?([^/]+)/(?:run=)?([^/]+)/[^/]+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,7 +20,7 @@ def _col(c: Column | str) -> Column:
 
 
 def entity_from_path(path: Column | str) -> Column:
-    """The directory two levels above the file."""
+    """The directory two levels above the file, without any ``entity=`` prefix."""
     return F.regexp_extract(_col(path), _PATH_REGEX, 1)
 
 

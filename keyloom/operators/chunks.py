@@ -9,6 +9,8 @@ is then added back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,19 +22,29 @@ DEFAULT_BUCKET_LINES = 100_000
 
 def number_lines(
     lines: DataFrame,
-    group: str = "upload_id",
-    order: str = "line_no",
+    group: str | Sequence[str] = "upload_id",
+    order: str | Sequence[str] = "line_no",
     bucket_size: int = DEFAULT_BUCKET_LINES,
 ) -> DataFrame:
-    """Add ``ordinal``: 1-based position of each row within ``group`` by ``order``."""
-    with_bucket = lines.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
-    counts = with_bucket.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(group, "_bucket").orderBy(order)
+    """Add ``ordinal``: 1-based position of each row within ``group`` by ``order``.
+
+    The last ``order`` column must be a non-negative integer unique within
+    the group and the other order columns; rows are numbered inside ranges
+    of ``bucket_size`` of its values, so no task sorts more than that many
+    rows of one group.
+    """
+    group = [group] if isinstance(group, str) else list(group)
+    order = [order] if isinstance(order, str) else list(order)
+    last = order[-1]
+    ranges = group + order[:-1] + ["_bucket"]
+    with_bucket = lines.withColumn("_bucket", F.expr(f"`{last}` div {int(bucket_size)}"))
+    counts = with_bucket.groupBy(*ranges).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy(*order[:-1], "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*ranges, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(*ranges).orderBy(last)
     numbered = with_bucket.withColumn("_local", F.row_number().over(local))
     return (
-        numbered.join(bounded_broadcast(offsets), [group, "_bucket"])
+        numbered.join(bounded_broadcast(offsets), ranges)
         .withColumn("ordinal", (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_bucket", "_offset", "_local")
     )

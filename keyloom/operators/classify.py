@@ -91,7 +91,7 @@ def classify(
     line's value of that column.  ``failed_keys`` lists the failing
     foreign-key columns of an orphan, in spec order, comma-joined.
     """
-    specs = list(specs or ENTITIES.values())
+    specs = list(ENTITIES.values()) if specs is None else list(specs)
     parents = dict(parents or {})
     df = lines.withColumn("fields", csv_fields("text")).withColumn("field_count", F.size("fields"))
 

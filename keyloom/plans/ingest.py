@@ -70,6 +70,7 @@ def ingest(
     tables: Mapping[str, DataFrame],
     workspace: Workspace,
     parents_as_of_run: bool = True,
+    table_paths: Mapping[str, str] | None = None,
 ) -> IngestResult:
     """Apply ``lines`` (``run, line_no, entity, text``) of ``entities`` to ``tables``.
 
@@ -79,7 +80,9 @@ def ingest(
     the Parquet dataset at ``workspace.path("ledger")`` (see
     ``seed_ledger``).  With ``parents_as_of_run`` false, facts are checked
     against the parent tables as given, ignoring dimension lines of the
-    same batch.
+    same batch.  New tables go to ``table_paths`` (default: the
+    workspace's ``tables/<entity>``), which must differ from where
+    ``tables`` are read.
     """
     spark = lines.sparkSession
     ledger_path = workspace.path("ledger")
@@ -130,7 +133,7 @@ def ingest(
         accepted = accepted_rows(classified, spec, run="run", keep=("line_no",))
         write_archive(accepted, workspace.path("archive"), spec)
         newest = latest_per_key(accepted, spec.key, ["run", "line_no"]).select(*spec.stored_columns)
-        table_path = workspace.path("tables", name)
+        table_path = (table_paths or {}).get(name) or workspace.path("tables", name)
         upsert(tables[name].select(*spec.stored_columns), newest, spec.key).write.mode("overwrite").parquet(table_path)
         results[name] = spark.read.parquet(table_path)
 

@@ -86,3 +86,10 @@ def land_uploads(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     ws = Workspace.fresh(spark, "land")
     return land(chunked_lines(t.uploads, t.upload_lines), ws.path("landing"))
+
+
+def lineage_of_paths(paths: DataFrame) -> DataFrame:
+    """Entity and run of landed files, from their relative ``path``."""
+    from keyloom.functions import entity_from_path, run_from_path
+
+    return paths.select("path", entity_from_path("path").alias("entity"), run_from_path("path").alias("run"))

@@ -26,9 +26,15 @@ def _unquote(x: Column) -> Column:
 
 
 def csv_fields(text: Column | str) -> Column:
-    """``array<string>`` of the unquoted fields of a CSV line."""
+    """``array<string>`` of the unquoted fields of a CSV line.
+
+    A line without a quote character is split on commas directly (keeping
+    trailing empty fields); only lines with quotes go through the regular
+    expression.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_REGEX), 1), _unquote)
+    quoted = F.transform(F.regexp_extract_all(text, F.lit(FIELD_REGEX), 1), _unquote)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def field_at(fields: Column | str, position: int) -> Column:

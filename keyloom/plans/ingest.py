@@ -123,6 +123,7 @@ def ingest(
     rejects = classified.where(F.col("outcome") != "accepted").select(
         "entity", "run", "line_no", F.col("outcome").alias("reason"), "failed_keys", "text"
     )
+    rejects = rejects.hint("rebalance", "entity", "run").sortWithinPartitions("entity", "run", "line_no")
     rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("entity", "run").parquet(
         workspace.path("rejects")
     )

@@ -95,12 +95,14 @@ def archive_schema(spec: TableSpec) -> T.StructType:
 def write_archive(rows: DataFrame, root: str, spec: TableSpec) -> None:
     """Archive accepted rows of ``spec`` as CSV partitioned by run.
 
-    Rewriting a run replaces only that run's directory.  Rows are spread
-    by (run, line_no) ranges so a huge run is written by several tasks
-    and a small one by few.
+    Rewriting a run replaces only that run's directory.  The ``rebalance``
+    hint groups each run's rows into few files; adaptive execution splits
+    a run too large for one task and merges small ones.  Every row keeps
+    its ``line_no``, so a run split over several files still replays in
+    source order.
     """
     cols = ["line_no", *spec.field_names, spec.lineage_column]
-    ordered = rows.select(*cols).repartitionByRange(spec.lineage_column, "line_no").sortWithinPartitions(
+    ordered = rows.select(*cols).hint("rebalance", spec.lineage_column).sortWithinPartitions(
         spec.lineage_column, "line_no"
     )
     _dynamic_overwrite(ordered).options(**CSV_OPTIONS).partitionBy(spec.lineage_column).csv(f"{root}/{spec.name}")

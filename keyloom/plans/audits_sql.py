@@ -68,3 +68,36 @@ FROM outcomes
 WHERE entity = 'hired_employees' AND outcome = 'orphan'
   AND dep_v IN (SELECT id FROM dep_after WHERE id IS NOT NULL)
   AND job_v IN (SELECT id FROM job_after WHERE id IS NOT NULL)"""
+
+PARENT_DEMAND_SQL = CLASSIFIED_SQL + """,
+demand AS (
+  SELECT 'departments' AS parent, dep_v AS key, id_v AS id, upload_id FROM outcomes
+  WHERE entity = 'hired_employees' AND outcome = 'orphan' AND dep_bad
+  UNION ALL
+  SELECT 'jobs' AS parent, job_v AS key, id_v AS id, upload_id FROM outcomes
+  WHERE entity = 'hired_employees' AND outcome = 'orphan' AND job_bad
+)
+SELECT parent, key, count(*) AS lines, count(DISTINCT id) AS ids,
+       min(upload_id) AS first_upload, max(upload_id) AS last_upload
+FROM demand GROUP BY parent, key"""
+
+SENDER_QUALITY_SQL = CLASSIFIED_SQL + """,
+per_run AS (
+  SELECT u.upload_id, u.sender, u.entity,
+    count(o.line_no) AS lines,
+    count(o.line_no) FILTER (WHERE o.outcome = 'accepted') AS accepted,
+    count(o.line_no) FILTER (WHERE o.outcome = 'malformed') AS malformed,
+    count(o.line_no) FILTER (WHERE o.outcome = 'null_field') AS null_field,
+    count(o.line_no) FILTER (WHERE o.outcome = 'bad_timestamp') AS bad_timestamp,
+    count(o.line_no) FILTER (WHERE o.outcome = 'bad_type') AS bad_type,
+    count(o.line_no) FILTER (WHERE o.outcome = 'orphan') AS orphan
+  FROM uploads u LEFT JOIN outcomes o ON o.upload_id = u.upload_id
+  WHERE u.entity IN ('hired_employees', 'jobs', 'departments')
+  GROUP BY u.upload_id, u.sender, u.entity
+)
+SELECT sender, entity, count(*) AS uploads,
+  CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(accepted) AS BIGINT) AS accepted,
+  CAST(sum(malformed) AS BIGINT) AS malformed, CAST(sum(null_field) AS BIGINT) AS null_field,
+  CAST(sum(bad_timestamp) AS BIGINT) AS bad_timestamp, CAST(sum(bad_type) AS BIGINT) AS bad_type,
+  CAST(sum(orphan) AS BIGINT) AS orphan
+FROM per_run GROUP BY sender, entity"""

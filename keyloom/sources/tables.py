@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,13 +40,6 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def local_path(self, *parts: str) -> str:
-        """Path as a local filesystem path, for files written by Python."""
-        p = self.path(*parts)
-        p = p[len("file:") :] if p.startswith("file:") else p
-        os.makedirs(p, exist_ok=True)
-        return p
-
 
 class TableFolder:
     """Tables of one folder, read lazily by name."""

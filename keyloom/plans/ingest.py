@@ -65,17 +65,22 @@ def ledger_rows(runs: DataFrame) -> DataFrame:
 
 def ingest(
     lines: DataFrame,
-    runs: DataFrame,
+    runs: DataFrame | None,
     entities: Iterable[str],
     tables: Mapping[str, DataFrame],
     workspace: Workspace,
     parents_as_of_run: bool = True,
     table_paths: Mapping[str, str] | None = None,
+    stage_lines: bool = False,
 ) -> IngestResult:
     """Apply ``lines`` (``run, line_no, entity, text``) of ``entities`` to ``tables``.
 
     ``runs`` (``run, entity``) lists every run to apply and log, including
-    runs without a single non-blank line.  ``tables`` maps every entity
+    runs without a single non-blank line; ``None`` means the runs of
+    ``lines``, blank lines included.  Blank lines are never classified.  With ``stage_lines``, lines derived by an expensive plan
+    (numbered files, for instance) are written to the workspace once and
+    read back, instead of being derived again by every later step.
+    ``tables`` maps every entity
     applied, and every parent of one, to its current rows.  The ledger is
     the Parquet dataset at ``workspace.path("ledger")`` (see
     ``seed_ledger``).  With ``parents_as_of_run`` false, facts are checked
@@ -89,8 +94,14 @@ def ingest(
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
     done = bounded_broadcast(_ledger_runs(ledger))
     entities = sorted({get_spec(n).name for n in entities})
+    lines = lines.select("run", "line_no", "entity", "text").where(F.col("entity").isin(entities))
+    if stage_lines:
+        lines.write.mode("overwrite").parquet(workspace.path("lines"))
+        lines = spark.read.parquet(workspace.path("lines"))
+    if runs is None:
+        runs = lines.select("run", "entity").distinct()
     runs = runs.where(F.col("entity").isin(entities)).join(done, "run", "left_anti")
-    lines = lines.where(F.col("entity").isin(entities)).join(done, "run", "left_anti")
+    lines = lines.where(F.col("text") != "").join(done, "run", "left_anti")
 
     # Dimensions have no parents: classify them first, then facts.
     dim_names = [n for n in DIMENSIONS if n in entities]
@@ -245,12 +256,10 @@ def ingest_landed_chunks(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     ws = Workspace.fresh(spark, "chunks")
     landing = ws.path("landing")
-    land(chunked_lines(t.uploads, t.upload_lines), landing).count()
-    landed = read_landed_lines(spark, landing)
-    known = landed.where(F.col("entity").isin(list(ENTITIES)))
-    lines = known.select("run", "line_no", "entity", "text")
-    runs = known.select("run", "entity").distinct()
+    land(chunked_lines(t.uploads, t.upload_lines), landing)
+    # Every chunk holds at least one line, so the runs are those of the lines.
+    lines = read_landed_lines(spark, landing)
     tables = {n: getattr(t, n) for n in ENTITIES}
     seed_ledger(t.runs, ws)
-    result = ingest(lines, runs, ENTITIES, tables, ws, True)
+    result = ingest(lines, None, ENTITIES, tables, ws, True, stage_lines=True)
     return result.tables["hired_employees"].select(*get_spec("hired_employees").stored_columns)

@@ -74,9 +74,9 @@ def assign_chunks_job(spark: SparkSession, root: str) -> DataFrame:
     return chunked_lines(t.uploads, t.upload_lines).select("upload_id", "line_no", "ordinal", "chunk")
 
 
-def land(chunked: DataFrame, landing_root: str) -> DataFrame:
+def land(chunked: DataFrame, landing_root: str, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Write every chunk as its own headered file and describe the chunks."""
-    write_chunks(chunked, landing_root, ENTITIES)
+    write_chunks(chunked, landing_root, ENTITIES, chunk_lines)
     summary = chunk_summary(chunked).withColumn("run", chunk_run_id("upload_id", "chunk"))
     return summary.select("entity", "upload_id", "chunk", "run", "first_line", "last_line", "lines")
 

@@ -40,20 +40,25 @@ def _dynamic_overwrite(df: DataFrame):
 # ------------------------------------------------------------ landed chunks
 
 
-def write_chunks(chunked: DataFrame, root: str, specs: dict[str, TableSpec]) -> None:
+def write_chunks(chunked: DataFrame, root: str, specs: dict[str, TableSpec], chunk_lines: int) -> None:
     """Land every chunk as one text file: header, then its lines in order.
 
-    ``chunked`` has ``entity, run, ordinal, text``.  A chunk is bounded
-    (at most the chunk size plus the header), so grouping by run keeps
-    every task small.  Landing again replaces the same run directories.
+    ``chunked`` has ``entity, run, ordinal, text``.  The first line of each
+    chunk also emits the entity's header, so the files are built in one
+    pass.  A chunk is bounded (at most ``chunk_lines`` lines plus the
+    header), so grouping by run keeps every task small.  Landing again
+    replaces the same run directories.
     """
-    header_rows = [(name, ",".join(spec.field_names)) for name, spec in specs.items()]
-    spark = chunked.sparkSession
-    headers = spark.createDataFrame(header_rows, "entity string, header string")
-    runs = chunked.select("entity", "run").distinct().join(F.broadcast(headers), "entity")
-    head_lines = runs.select("entity", "run", F.lit(0).cast("bigint").alias("ordinal"), F.col("header").alias("text"))
-    body = chunked.select("entity", "run", "ordinal", "text")
-    files = head_lines.unionByName(body).repartition("entity", "run").sortWithinPartitions("entity", "run", "ordinal")
+    header = F.lit(None).cast("string")
+    for name, spec in specs.items():
+        header = F.when(F.col("entity") == name, F.lit(",".join(spec.field_names))).otherwise(header)
+    line = F.struct(F.col("ordinal"), F.col("text"))
+    head = F.struct(F.lit(0).cast("bigint").alias("ordinal"), header.alias("text"))
+    starts_chunk = (F.col("ordinal") - 1) % F.lit(chunk_lines) == 0
+    rows = chunked.select(
+        "entity", "run", F.explode(F.when(starts_chunk, F.array(head, line)).otherwise(F.array(line))).alias("row")
+    ).select("entity", "run", "row.ordinal", "row.text")
+    files = rows.repartition("entity", "run").sortWithinPartitions("entity", "run", "ordinal")
     _dynamic_overwrite(files.select("entity", "run", "text")).partitionBy("entity", "run").text(root)
 
 

@@ -104,12 +104,12 @@ class StreamIngest:
         return self.spark.read.parquet(path) if path else self.seed[name]
 
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
-        numbered = lines_of_files(raw)
-        lines = numbered.where(F.col("entity").isin(list(ENTITIES)) & (F.col("text") != ""))
-        runs = numbered.select("run", "entity").distinct()
+        # Blank lines stay in, so a file holding only blank lines is still
+        # a run to log; the ingest drops them before classifying.
+        lines = lines_of_files(raw)
         tables = {n: self.current(n, batch_id) for n in ENTITIES}
         paths = {n: self.ws.path("tables", n, f"batch={batch_id}") for n in ENTITIES}
-        ingest(lines, runs, ENTITIES, tables, self.ws, parents_as_of_run=True, table_paths=paths)
+        ingest(lines, None, ENTITIES, tables, self.ws, parents_as_of_run=True, table_paths=paths, stage_lines=True)
 
     def run(self, landing: str, max_files_per_trigger: int | None = None) -> None:
         """Process every landed file not yet processed, then stop."""

@@ -13,11 +13,16 @@ result equals applying the runs one after another in ascending run order:
   in an earlier run of the batch; ``parent_keys_over_time`` records that
   first run and the classifier compares it with the line's run.
 
-Every step can be repeated: classified lines are written once to the
-workspace and read back, rejects and the archive replace their own runs,
-tables are written to new folders, and the ledger is written last and
-only for runs it does not already hold.  Runs already in the ledger are
-skipped, so a rerun after success changes nothing.
+Every ingest is a numbered batch of a workspace.  Before touching any
+table it records which runs it applies (the runs the ledger does not hold
+yet) and then only ever reads the table versions that existed before it.
+Tables are written as version ``batch=<n>``, rejects and the archive
+replace only their own runs, and the ledger, written last, only gains
+runs it lacks; a marker then closes the batch.  If anything fails, running
+the ingest again resumes the unfinished batch with the same runs and the
+same starting tables, so it ends exactly where an uninterrupted run would
+have, with no run lost or doubled.  Once a batch is closed, the next one
+skips every logged run.
 """
 
 from __future__ import annotations
@@ -31,11 +36,14 @@ from pyspark.sql import functions as F
 from keyloom.operators.classify import accepted_rows, classify, parent_keys, parent_keys_over_time
 from keyloom.operators.joins import bounded_broadcast
 from keyloom.operators.merge import latest_per_key, upsert
+from keyloom.sources import versions
 from keyloom.sources.files import read_archive, read_landed_lines, write_archive
 from keyloom.sources.tables import TableFolder, Workspace
 from keyloom.sources.uploads import entity_lines, known_uploads
 from keyloom.spec import DIMENSIONS, ENTITIES, LEDGER_SCHEMA, TableSpec, get_spec
 
+DONE = "_BATCH_DONE"
+
 
 @dataclass
 class IngestResult:
@@ -44,6 +52,7 @@ class IngestResult:
     rejects: DataFrame
     ledger: DataFrame
     workspace: Workspace
+    batch: int
 
     def archive(self, entity: str) -> DataFrame:
         return read_archive(self.workspace.spark, self.workspace.path("archive"), get_spec(entity))
@@ -63,51 +72,78 @@ def ledger_rows(runs: DataFrame) -> DataFrame:
     )
 
 
+def next_batch(workspace: Workspace) -> int:
+    """The unfinished batch of the workspace if there is one, else a new number."""
+    spark = workspace.spark
+    started = versions.numbered(spark, workspace.path("batches"))
+    finished = set(versions.versions(spark, workspace.path("batches"), DONE))
+    unfinished = [n for n in started if n not in finished]
+    if unfinished:
+        return unfinished[0]
+    return started[-1] + 1 if started else 0
+
+
+def current_table(workspace: Workspace, name: str, seed: DataFrame, batch: int) -> DataFrame:
+    """The table as it stood before ``batch``: its latest earlier version,
+    or ``seed`` when no batch has written it yet."""
+    path = versions.latest_before(workspace.spark, workspace.path("tables", name), batch)
+    return workspace.spark.read.parquet(path) if path else seed
+
+
 def ingest(
     lines: DataFrame,
     runs: DataFrame | None,
     entities: Iterable[str],
-    tables: Mapping[str, DataFrame],
+    seeds: Mapping[str, DataFrame],
     workspace: Workspace,
     parents_as_of_run: bool = True,
-    table_paths: Mapping[str, str] | None = None,
+    batch: int | None = None,
     stage_lines: bool = False,
 ) -> IngestResult:
-    """Apply ``lines`` (``run, line_no, entity, text``) of ``entities`` to ``tables``.
+    """Apply ``lines`` (``run, line_no, entity, text``) of ``entities``.
 
     ``runs`` (``run, entity``) lists every run to apply and log, including
     runs without a single non-blank line; ``None`` means the runs of
-    ``lines``, blank lines included.  Blank lines are never classified.  With ``stage_lines``, lines derived by an expensive plan
-    (numbered files, for instance) are written to the workspace once and
-    read back, instead of being derived again by every later step.
-    ``tables`` maps every entity
-    applied, and every parent of one, to its current rows.  The ledger is
-    the Parquet dataset at ``workspace.path("ledger")`` (see
-    ``seed_ledger``).  With ``parents_as_of_run`` false, facts are checked
-    against the parent tables as given, ignoring dimension lines of the
-    same batch.  New tables go to ``table_paths`` (default: the
-    workspace's ``tables/<entity>``), which must differ from where
-    ``tables`` are read.
+    ``lines``, blank lines included.  Blank lines are never classified.
+    ``seeds`` maps every entity applied, and every parent of one, to its
+    rows before the workspace's first batch; later batches start from the
+    workspace's own versions.  ``batch`` names the batch (a stream passes
+    its micro-batch id); by default an unfinished batch is resumed or a new
+    one started.  With ``stage_lines``, lines derived by an expensive plan
+    are written to the workspace once and read back.  With
+    ``parents_as_of_run`` false, facts are checked against the parent
+    tables as they stood before the batch, ignoring dimension lines of the
+    same batch.  The ledger is the Parquet dataset at
+    ``workspace.path("ledger")`` (see ``seed_ledger``).
     """
     spark = lines.sparkSession
+    batch = next_batch(workspace) if batch is None else batch
+    marker = versions.version_path(workspace.path("batches"), batch)
     ledger_path = workspace.path("ledger")
-    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    done = bounded_broadcast(_ledger_runs(ledger))
     entities = sorted({get_spec(n).name for n in entities})
+
     lines = lines.select("run", "line_no", "entity", "text").where(F.col("entity").isin(entities))
     if stage_lines:
-        lines.write.mode("overwrite").parquet(workspace.path("lines"))
-        lines = spark.read.parquet(workspace.path("lines"))
+        lines.write.mode("overwrite").parquet(workspace.path("lines", f"batch={batch}"))
+        lines = spark.read.parquet(workspace.path("lines", f"batch={batch}"))
     if runs is None:
         runs = lines.select("run", "entity").distinct()
-    runs = runs.where(F.col("entity").isin(entities)).join(done, "run", "left_anti")
-    lines = lines.where(F.col("text") != "").join(done, "run", "left_anti")
-
+    runs = runs.select("run", "entity").where(F.col("entity").isin(entities))
+
+    # Record once which runs this batch applies; a resumed batch reuses it.
+    plan_path = f"{marker}/runs"
+    if not versions.exists(spark, f"{plan_path}/_SUCCESS"):
+        logged = bounded_broadcast(_ledger_runs(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)))
+        runs.join(logged, "run", "left_anti").distinct().write.mode("overwrite").parquet(plan_path)
+    runs = spark.read.parquet(plan_path)
+    applied = bounded_broadcast(runs.select("run"))
+    lines = lines.where(F.col("text") != "").join(applied, "run", "left_semi")
+    tables = {n: current_table(workspace, n, seed, batch) for n, seed in seeds.items()}
     # Dimensions have no parents: classify them first, then facts.
     dim_names = [n for n in DIMENSIONS if n in entities]
     fact_names = [n for n in entities if n not in DIMENSIONS]
     dim_lines = classify(lines.where(F.col("entity").isin(dim_names)), specs=[get_spec(n) for n in dim_names])
-    dim_path = workspace.path("classified", "dimensions")
+    dim_path = workspace.path("classified", f"batch={batch}", "dimensions")
     dim_lines.write.mode("overwrite").parquet(dim_path)
     dim_lines = spark.read.parquet(dim_path)
 
@@ -127,7 +163,7 @@ def ingest(
         specs=fact_specs,
         as_of="run" if parents_as_of_run else None,
     )
-    fact_path = workspace.path("classified", "facts")
+    fact_path = workspace.path("classified", f"batch={batch}", "facts")
     fact_lines.write.mode("overwrite").parquet(fact_path)
     classified = dim_lines.unionByName(spark.read.parquet(fact_path))
 
@@ -145,20 +181,24 @@ def ingest(
         accepted = accepted_rows(classified, spec, run="run", keep=("line_no",))
         write_archive(accepted, workspace.path("archive"), spec)
         newest = latest_per_key(accepted, spec.key, ["run", "line_no"]).select(*spec.stored_columns)
-        table_path = (table_paths or {}).get(name) or workspace.path("tables", name)
+        table_path = versions.version_path(workspace.path("tables", name), batch)
         upsert(tables[name].select(*spec.stored_columns), newest, spec.key).write.mode("overwrite").parquet(table_path)
         results[name] = spark.read.parquet(table_path)
 
     # The ledger is written last: a run is logged only once its data is in.
+    # A resumed batch only adds the runs its first attempt did not log.
     # Appending while the same query reads the ledger is safe: the files
     # to read are listed before any is written.
-    ledger_rows(runs.select("run", "entity").distinct()).write.mode("append").parquet(ledger_path)
+    logged = bounded_broadcast(_ledger_runs(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)))
+    ledger_rows(runs.join(logged, "run", "left_anti")).write.mode("append").parquet(ledger_path)
+    versions.touch(spark, f"{marker}/{DONE}")
     return IngestResult(
         tables=results,
         classified=classified,
         rejects=spark.read.parquet(workspace.path("rejects")),
         ledger=spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path),
         workspace=workspace,
+        batch=batch,
     )
 
 
@@ -173,9 +213,13 @@ def ingest_uploads(
     names: Iterable[str],
     parents_as_of_run: bool,
     workspace: Workspace | None = None,
+    reseed_ledger: bool = True,
 ) -> IngestResult:
     """Ingest every upload of ``names`` found in the tables under ``root``,
-    one run per upload, against the tables and ledger stored there."""
+    one run per upload, against the tables and ledger stored there.
+
+    The workspace's ledger starts as a copy of the stored one unless
+    ``reseed_ledger`` is false (to continue a workspace's own ledger)."""
     t = TableFolder(spark, root)
     names = [get_spec(n).name for n in names]
     ws = workspace or Workspace.fresh(spark, "ingest")
@@ -185,7 +229,8 @@ def ingest_uploads(
     for n in names:
         needed.update(fk.parent for fk in get_spec(n).foreign_keys)
     tables = {n: getattr(t, n) for n in sorted(needed)}
-    seed_ledger(t.runs, ws)
+    if reseed_ledger or not versions.exists(spark, ws.path("ledger")):
+        seed_ledger(t.runs, ws)
     return ingest(lines, runs, names, tables, ws, parents_as_of_run)
 
 

@@ -8,11 +8,12 @@ against the dimensions as they stood when its run was applied (earlier
 micro-batches included).
 
 Restart safety: the stream's checkpoint records which files each
-micro-batch took.  Each micro-batch reads the tables written by the
-latest earlier micro-batch and writes its own versions under
-``tables/<entity>/batch=<id>``, so replaying a micro-batch rewrites the
-same versions; rejects and the archive replace their own runs and the
-ledger only gains runs it lacks.  Runs already in the ledger are skipped.
+micro-batch took, and micro-batch ``n`` is ingest batch ``n`` (see
+``keyloom.plans.ingest``): it records its runs before touching a table,
+reads only the versions earlier micro-batches wrote and writes its own
+as ``tables/<entity>/batch=<n>``.  Replaying a micro-batch therefore
+rewrites the same versions; rejects and the archive replace their own
+runs and the ledger only gains runs it lacks.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from keyloom.functions import entity_from_path, run_from_path
 from keyloom.operators.chunks import number_lines
 from keyloom.operators.classify import classify, parent_keys
-from keyloom.plans.ingest import ingest, seed_ledger
+from keyloom.plans.ingest import current_table, ingest, seed_ledger
 from keyloom.sources.tables import TableFolder, Workspace
 from keyloom.sources.uploads import entity_lines
 from keyloom.spec import ENTITIES, get_spec
@@ -68,48 +69,25 @@ def lines_of_files(raw: DataFrame) -> DataFrame:
     )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def latest_version(spark: SparkSession, folder: str, before: int) -> str | None:
-    """The complete ``batch=<n>`` folder with the greatest ``n < before``."""
-    fs, p = _hadoop_fs(spark, folder)
-    if not fs.exists(p):
-        return None
-    best = None
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith("batch="):
-            continue
-        n = int(name.split("=", 1)[1])
-        done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        if n < before and done and (best is None or n > best[0]):
-            best = (n, status.getPath().toString())
-    return best[1] if best else None
-
-
 class StreamIngest:
-    """The state of one streaming ingest: seed tables, workspace, landing."""
+    """The state of one streaming ingest: seed tables and workspace.
+
+    Micro-batch ``n`` is ingest batch ``n`` of the workspace: it records the
+    runs it applies before touching a table and starts from the versions
+    written by earlier micro-batches, so a replayed micro-batch repeats
+    exactly the same work.
+    """
 
     def __init__(self, spark: SparkSession, seed: dict[str, DataFrame], workspace: Workspace):
         self.spark = spark
         self.seed = seed
         self.ws = workspace
 
-    def current(self, name: str, batch_id: int) -> DataFrame:
-        path = latest_version(self.spark, self.ws.path("tables", name), batch_id)
-        return self.spark.read.parquet(path) if path else self.seed[name]
-
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
         # Blank lines stay in, so a file holding only blank lines is still
         # a run to log; the ingest drops them before classifying.
         lines = lines_of_files(raw)
-        tables = {n: self.current(n, batch_id) for n in ENTITIES}
-        paths = {n: self.ws.path("tables", n, f"batch={batch_id}") for n in ENTITIES}
-        ingest(lines, None, ENTITIES, tables, self.ws, parents_as_of_run=True, table_paths=paths, stage_lines=True)
+        ingest(lines, None, ENTITIES, self.seed, self.ws, parents_as_of_run=True, batch=batch_id, stage_lines=True)
 
     def run(self, landing: str, max_files_per_trigger: int | None = None) -> None:
         """Process every landed file not yet processed, then stop."""
@@ -123,7 +101,8 @@ class StreamIngest:
         query.awaitTermination()
 
     def table(self, name: str) -> DataFrame:
-        return self.current(name, 1 << 62)
+        """The table after every micro-batch so far."""
+        return current_table(self.ws, name, self.seed[name], 1 << 62)
 
 
 def start_stream_ingest(spark: SparkSession, root: str, workspace: Workspace | None = None) -> StreamIngest:

@@ -62,24 +62,16 @@ def test_backlog_checks_parents_as_they_stood(spark, scratch):
 def test_rerun_changes_nothing(spark, scratch):
     root = backlog_tables(spark, os.path.join(scratch, "in"))
     ws = Workspace(spark, os.path.join(scratch, "ws"))
-    first = ingest.ingest_uploads(spark, root, ["hired_employees", "jobs", "departments"], True, workspace=ws)
+    names = ["hired_employees", "jobs", "departments"]
+    first = ingest.ingest_uploads(spark, root, names, True, workspace=ws)
     after_first = table(first.tables["hired_employees"])
-    ledger_rows = first.ledger.count()
     archive_rows = first.archive("hired_employees").count()
-    # Run the same ingest again on the same workspace, starting from the new tables.
-    tables = {n: spark.read.parquet(ws.path("tables", n)) for n in ("hired_employees", "jobs", "departments")}
-    lines = (
-        spark.read.parquet(os.path.join(root, "upload_lines.parquet"))
-        .join(spark.read.parquet(os.path.join(root, "uploads.parquet")).select("upload_id", "entity"), "upload_id")
-        .where(F.col("text") != "")
-        .withColumnRenamed("upload_id", "run")
-    )
-    runs = spark.read.parquet(os.path.join(root, "uploads.parquet")).select(F.col("upload_id").alias("run"), "entity")
-    copies = {n: spark.createDataFrame(t.collect(), t.schema) for n, t in tables.items()}
-    second = ingest.ingest(lines, runs, ["hired_employees", "jobs", "departments"], copies, ws, True,
-                           table_paths={n: ws.path("tables2", n) for n in copies})
-    assert table(second.tables["hired_employees"]) == after_first
-    assert second.ledger.count() == ledger_rows == 7
+    # A second ingest of the same uploads on the same workspace skips every
+    # logged run and starts from the tables the first one wrote.
+    second = ingest.ingest_uploads(spark, root, names, True, workspace=ws, reseed_ledger=False)
+    assert (first.batch, second.batch) == (0, 1)
+    assert table(second.tables["hired_employees"]) == after_first == EXPECTED
+    assert second.ledger.count() == 7
     assert read_archive(spark, ws.path("archive"), HIRED_EMPLOYEES).count() == archive_rows
 
 

@@ -90,6 +90,28 @@ def read_landed_lines(spark: SparkSession, root: str, header: bool = True) -> Da
     )
 
 
+def csv_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Headered CSV files of ``spec``: one row per data line, fields bound
+    to the spec's names by position, as text.
+
+    The files are read as text and split by ``csv_fields`` rather than by
+    Spark's CSV reader, whose column pruning stops it from flagging rows
+    with a wrong field count.  ``field_count`` says how many fields a line
+    had: a missing field is null, extra fields are dropped, an empty field
+    is the empty string.  Each row keeps ``file_path`` and ``line_no`` (its
+    data-line number within the file).
+    """
+    from keyloom.functions import csv_fields, field_at
+
+    lines = read_landed_lines(spark, path, header=True).withColumn("fields", csv_fields("text"))
+    return lines.select(
+        "file_path",
+        "line_no",
+        F.size("fields").cast("int").alias("field_count"),
+        *[field_at("fields", i + 1).alias(c) for i, c in enumerate(spec.field_names)],
+    )
+
+
 # ------------------------------------------------------- processed archive
 
 

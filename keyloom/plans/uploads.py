@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions import chunk_run_id
+from keyloom.functions import chunk_run_id, entity_from_path, run_from_path
 from keyloom.operators.chunks import DEFAULT_CHUNK_LINES, assign_chunks, chunk_summary, number_lines
 from keyloom.operators.joins import bounded_broadcast
 from keyloom.sources.files import write_chunks
@@ -90,6 +90,4 @@ def land_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 def lineage_of_paths(paths: DataFrame) -> DataFrame:
     """Entity and run of landed files, from their relative ``path``."""
-    from keyloom.functions import entity_from_path, run_from_path
-
     return paths.select("path", entity_from_path("path").alias("entity"), run_from_path("path").alias("run"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyloom.functions import entity_from_path, run_from_path
+from keyloom.functions import csv_fields, entity_from_path, field_at, run_from_path
+from keyloom.operators.chunks import number_lines
 from keyloom.spec import TableSpec
 
 # Spark's Avro source, addressed by class name so no alias registration is needed.
@@ -69,8 +70,6 @@ def read_landed_lines(spark: SparkSession, root: str, header: bool = True) -> Da
     Files are numbered from their own content: a file's lines keep their
     order within its splits, and splits are ordered by their offset.
     """
-    from keyloom.operators.chunks import number_lines
-
     raw = spark.read.option("recursiveFileLookup", "true").text(root)
     raw = raw.select(
         F.col("value").alias("text"),
@@ -101,8 +100,6 @@ def csv_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     is the empty string.  Each row keeps ``file_path`` and ``line_no`` (its
     data-line number within the file).
     """
-    from keyloom.functions import csv_fields, field_at
-
     lines = read_landed_lines(spark, path, header=True).withColumn("fields", csv_fields("text"))
     return lines.select(
         "file_path",

@@ -43,7 +43,8 @@ from keyloom.plans.uploads import chunked_lines, land
 from keyloom.sources.uploads import entity_lines, known_uploads
 from keyloom.spec import DIMENSIONS, ENTITIES, LEDGER_SCHEMA, TableSpec, get_spec
 
-DONE = "_BATCH_DONE"
+PLANNED = "planned"
+DONE = "done"
 
 
 @dataclass
@@ -76,19 +77,23 @@ def ledger_rows(runs: DataFrame) -> DataFrame:
 def next_batch(workspace: Workspace) -> int:
     """The unfinished batch of the workspace if there is one, else a new number."""
     spark = workspace.spark
-    started = versions.numbered(spark, workspace.path("batches"))
-    finished = set(versions.versions(spark, workspace.path("batches"), DONE))
-    unfinished = [n for n in started if n not in finished]
+    planned = set(versions.markers(spark, workspace.path("batches"), PLANNED))
+    finished = set(versions.markers(spark, workspace.path("batches"), DONE))
+    unfinished = sorted(planned - finished)
     if unfinished:
         return unfinished[0]
-    return started[-1] + 1 if started else 0
+    known = planned | finished
+    return max(known) + 1 if known else 0
 
 
 def current_table(workspace: Workspace, name: str, seed: DataFrame, batch: int) -> DataFrame:
-    """The table as it stood before ``batch``: its latest earlier version,
-    or ``seed`` when no batch has written it yet."""
-    path = versions.latest_before(workspace.spark, workspace.path("tables", name), batch)
-    return workspace.spark.read.parquet(path) if path else seed
+    """The table as it stood before ``batch``: the version written by the
+    latest earlier finished batch that wrote it, or ``seed`` if none did."""
+    finished = versions.markers(workspace.spark, workspace.path("batches"), DONE)
+    wrote = [n for n, names in finished.items() if n < batch and name in names]
+    if not wrote:
+        return seed
+    return workspace.spark.read.parquet(versions.version_path(workspace.path("tables", name), max(wrote)))
 
 
 def ingest(
@@ -133,9 +138,10 @@ def ingest(
 
     # Record once which runs this batch applies; a resumed batch reuses it.
     plan_path = f"{marker}/runs"
-    if not versions.exists(spark, f"{plan_path}/_SUCCESS"):
+    if batch not in versions.markers(spark, workspace.path("batches"), PLANNED):
         logged = bounded_broadcast(_ledger_runs(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)))
         runs.join(logged, "run", "left_anti").distinct().write.mode("overwrite").parquet(plan_path)
+        versions.write_marker(spark, workspace.path("batches"), batch, PLANNED, [])
     runs = spark.read.parquet(plan_path)
     applied = bounded_broadcast(runs.select("run"))
     lines = lines.where(F.col("text") != "").join(applied, "run", "left_semi")
@@ -192,7 +198,7 @@ def ingest(
     # to read are listed before any is written.
     logged = bounded_broadcast(_ledger_runs(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)))
     ledger_rows(runs.join(logged, "run", "left_anti")).write.mode("append").parquet(ledger_path)
-    versions.touch(spark, f"{marker}/{DONE}")
+    versions.write_marker(spark, workspace.path("batches"), batch, DONE, entities)
     return IngestResult(
         tables=results,
         classified=classified,
@@ -230,7 +236,7 @@ def ingest_uploads(
     for n in names:
         needed.update(fk.parent for fk in get_spec(n).foreign_keys)
     tables = {n: getattr(t, n) for n in sorted(needed)}
-    if reseed_ledger or not versions.exists(spark, ws.path("ledger")):
+    if reseed_ledger or not versions.readable(spark, ws.path("ledger")):
         seed_ledger(t.runs, ws)
     return ingest(lines, runs, names, tables, ws, parents_as_of_run)
 

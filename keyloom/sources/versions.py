@@ -1,64 +1,54 @@
-"""Numbered versions of a table folder and markers of finished work.
+"""Numbered batches of a workspace and the markers that record them.
 
 Parquet has no in-place update, and overwriting a folder that the same
-job reads fails.  A table that changes is therefore kept as numbered
-versions ``<root>/batch=<n>/``; a version counts once Spark's ``_SUCCESS``
-marker is in it.  Listing goes through the Hadoop filesystem of the
-session, so it works for any storage Spark can write to.
+job reads fails, so a changing table is kept as numbered versions
+``<table>/batch=<n>/``.  Which versions count is decided by markers, not
+by listing table folders: a batch writes the small dataset
+``<batches>/batch=<n>/<name>`` for each step it finishes (its rows name
+what the step covered), and a version is current only if a finished
+batch wrote it.  Markers are ordinary Parquet datasets read with a glob,
+so this works on any storage and session Spark can read and write.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 PREFIX = "batch="
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (and its folders)."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def version_path(root: str, n: int) -> str:
     return f"{root.rstrip('/')}/{PREFIX}{n}"
 
 
-def versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
-    """Numbers of the versions under ``root`` holding ``marker``, ascending."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    found = []
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith(PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
-            found.append(int(name[len(PREFIX) :]))
-    return sorted(found)
-
-
-def numbered(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of every version folder under ``root``, finished or not."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return sorted(int(n[len(PREFIX) :]) for n in names if n.startswith(PREFIX))
-
-
-def latest_before(spark: SparkSession, root: str, before: int) -> str | None:
-    """Path of the complete version with the greatest number below ``before``."""
-    done = [n for n in versions(spark, root) if n < before]
-    return version_path(root, done[-1]) if done else None
+def write_marker(spark: SparkSession, batches: str, n: int, name: str, values: list[str]) -> None:
+    """Record that batch ``n`` finished step ``name``, covering ``values``."""
+    rows = [(v,) for v in values] or [("",)]
+    spark.createDataFrame(rows, "value string").coalesce(1).write.mode("overwrite").parquet(
+        f"{version_path(batches, n)}/{name}"
+    )
+
+
+def markers(spark: SparkSession, batches: str, name: str) -> dict[int, set[str]]:
+    """Per batch that finished step ``name``, the values it recorded."""
+    try:
+        df = spark.read.parquet(f"{batches.rstrip('/')}/{PREFIX}*/{name}")
+    except AnalysisException:
+        return {}
+    pattern = "/" + PREFIX + r"([0-9]+)/" + name + "/"
+    rows = df.select(F.regexp_extract(F.col("_metadata.file_path"), pattern, 1).alias("n"), "value").collect()
+    out: dict[int, set[str]] = {}
+    for r in rows:
+        out.setdefault(int(r.n), set()).add(r.value)
+    return out
+
+
+def readable(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet dataset."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True

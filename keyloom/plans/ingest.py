@@ -16,13 +16,13 @@ result equals applying the runs one after another in ascending run order:
 Every ingest is a numbered batch of a workspace.  Before touching any
 table it records which runs it applies (the runs the ledger does not hold
 yet) and then only ever reads the table versions that existed before it.
-Tables are written as version ``batch=<n>``, rejects and the archive
-replace only their own runs, and the ledger, written last, only gains
-runs it lacks; a marker then closes the batch.  If anything fails, running
-the ingest again resumes the unfinished batch with the same runs and the
-same starting tables, so it ends exactly where an uninterrupted run would
-have, with no run lost or doubled.  Once a batch is closed, the next one
-skips every logged run.
+Tables are written as version ``batch=<n>``, rejects replace only the
+batch's own part and the archive only its own runs, and the ledger,
+written last, only gains runs it lacks; a marker then closes the batch.
+If anything fails, running the ingest again resumes the unfinished batch
+with the same runs and the same starting tables, so it ends exactly where
+an uninterrupted run would have, with no run lost or doubled.  Once a
+batch is closed, the next one skips every logged run.
 """
 
 from __future__ import annotations
@@ -174,11 +174,13 @@ def ingest(
     fact_lines.write.mode("overwrite").parquet(fact_path)
     classified = dim_lines.unionByName(spark.read.parquet(fact_path))
 
+    # Rejects are kept per entity and batch: a resumed batch replaces its
+    # own part, and the folder count grows with batches, not with runs.
     rejects = classified.where(F.col("outcome") != "accepted").select(
-        "entity", "run", "line_no", F.col("outcome").alias("reason"), "failed_keys", "text"
+        "entity", F.lit(batch).alias("batch"), "run", "line_no", F.col("outcome").alias("reason"), "failed_keys", "text"
     )
-    rejects = rejects.hint("rebalance", "entity", "run").sortWithinPartitions("entity", "run", "line_no")
-    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("entity", "run").parquet(
+    rejects = rejects.hint("rebalance", "entity").sortWithinPartitions("entity", "run", "line_no")
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("entity", "batch").parquet(
         workspace.path("rejects")
     )
 

@@ -73,3 +73,20 @@ def test_bodies_split_on_every_line_end(spark, scratch):
     for name, (_, lines) in bodies.items():
         assert [got[name][i] for i in sorted(got[name])] == lines
         assert sorted(got[name]) == list(range(1, len(lines) + 1))
+
+
+def test_lookups_beyond_the_broadcast_bound_fall_back_to_shuffle_joins(spark, scratch):
+    root = small_tables(spark, scratch)
+    broadcast = sorted(validation.classify_rows(spark, root).collect())
+    spark.conf.set("keyloom.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = validation.classify_rows(spark, root)
+        plan = plan_of(df)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert sorted(df.collect()) == broadcast
+    finally:
+        spark.conf.unset("keyloom.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

@@ -80,3 +80,18 @@ def test_latest_per_key_ignores_input_order_and_partitioning(spark):
         if row[0] not in want or (row[1], row[2]) > (want[row[0]][1], want[row[0]][2]):
             want[row[0]] = row
     assert sorted(tuple(r) for r in a.collect()) == sorted(want.values())
+
+
+def test_restoring_every_run_of_one_backup_reproduces_the_table(spark, scratch):
+    from keyloom.plans.backups import restore_every_run
+    from keyloom.spec import HIRED_EMPLOYEES
+
+    schema = "id bigint, name string, datetime timestamp, department_id bigint, job_id bigint, run string"
+    rows = [(i, None if i % 7 == 0 else f" n{i} ", None, i % 3, None if i % 5 == 0 else i, f"r{i % 4}") for i in range(50)]
+    table = spark.createDataFrame(rows, schema)
+    store = os.path.join(scratch, "store")
+    backup(table, store, HIRED_EMPLOYEES)
+    backups = read_backup(spark, store, "hired_employees", HIRED_EMPLOYEES.stored_schema)
+    ledger = spark.createDataFrame([], "run_id string, process string, timestamp timestamp_ntz")
+    rebuilt = restore_every_run(backups, ledger, HIRED_EMPLOYEES)
+    assert sorted(rebuilt.collect()) == sorted(table.collect())

@@ -33,6 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions import csv_fields
 from keyloom.operators.classify import accepted_rows, classify, parent_keys, parent_keys_over_time
 from keyloom.operators.joins import bounded_broadcast
 from keyloom.operators.merge import latest_per_key, upsert
@@ -74,6 +75,16 @@ def ledger_rows(runs: DataFrame) -> DataFrame:
     )
 
 
+def _checkpoint(classified: DataFrame, path: str) -> DataFrame:
+    """Write classified lines once and read them back, cutting the lineage.
+
+    Only the raw text is stored, not its split fields: splitting again is
+    cheap JVM work, and storing both would double the largest write.
+    """
+    classified.drop("fields", "field_count").write.mode("overwrite").parquet(path)
+    return classified.sparkSession.read.parquet(path).withColumn("fields", csv_fields("text"))
+
+
 def next_batch(workspace: Workspace) -> int:
     """The unfinished batch of the workspace if there is one, else a new number."""
     spark = workspace.spark
@@ -151,8 +162,7 @@ def ingest(
     fact_names = [n for n in entities if n not in DIMENSIONS]
     dim_lines = classify(lines.where(F.col("entity").isin(dim_names)), specs=[get_spec(n) for n in dim_names])
     dim_path = workspace.path("classified", f"batch={batch}", "dimensions")
-    dim_lines.write.mode("overwrite").parquet(dim_path)
-    dim_lines = spark.read.parquet(dim_path)
+    dim_lines = _checkpoint(dim_lines, dim_path)
 
     parents: dict[str, DataFrame] = {}
     for name in DIMENSIONS:
@@ -171,8 +181,7 @@ def ingest(
         as_of="run" if parents_as_of_run else None,
     )
     fact_path = workspace.path("classified", f"batch={batch}", "facts")
-    fact_lines.write.mode("overwrite").parquet(fact_path)
-    classified = dim_lines.unionByName(spark.read.parquet(fact_path))
+    classified = dim_lines.unionByName(_checkpoint(fact_lines, fact_path))
 
     # Rejects are kept per entity and batch: a resumed batch replaces its
     # own part, and the folder count grows with batches, not with runs.

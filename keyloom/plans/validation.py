@@ -33,7 +33,8 @@ def classified_lines(uploads, upload_lines, departments, jobs, names=None) -> Da
     return classify(lines, static_parents(departments, jobs))
 
 
-def _classified(spark: SparkSession, root: str, names=None) -> DataFrame:
+def classified_from_folder(spark: SparkSession, root: str, names=None) -> DataFrame:
+    """Classified lines of the tables under ``root``, against its dimensions."""
     t = TableFolder(spark, root)
     return classified_lines(t.uploads, t.upload_lines, t.departments, t.jobs, names)
 
@@ -48,7 +49,7 @@ def accepted_employee_lines(classified: DataFrame) -> DataFrame:
 
 def classify_rows(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every non-blank line of every known entity."""
-    return _classified(spark, root).select("upload_id", "line_no", "entity", "outcome", "failed_keys")
+    return classified_from_folder(spark, root).select("upload_id", "line_no", "entity", "outcome", "failed_keys")
 
 
 def headerless_csv_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +79,7 @@ def reject_report_of(classified: DataFrame, spec=EMPLOYEES) -> DataFrame:
 
 def reject_report(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected employee line, so it can be fixed and sent again."""
-    return reject_report_of(_classified(spark, root, [EMPLOYEES.name]))
+    return reject_report_of(classified_from_folder(spark, root, [EMPLOYEES.name]))
 
 
 def summary_by_run(classified: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def null_row_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids of employee lines of the right width with an empty field."""
-    c = _classified(spark, root, [EMPLOYEES.name])
+    c = classified_from_folder(spark, root, [EMPLOYEES.name])
     nulls = c.where(F.col("outcome") == "null_field")
     return nulls.select(
         "upload_id",
@@ -118,17 +119,17 @@ def null_row_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_job_rows(spark: SparkSession, root: str) -> DataFrame:
     """Employee rows naming an unknown job."""
-    return orphan_rows(_classified(spark, root, [EMPLOYEES.name]), EMPLOYEES, "job_id")
+    return orphan_rows(classified_from_folder(spark, root, [EMPLOYEES.name]), EMPLOYEES, "job_id")
 
 
 def orphan_department_rows(spark: SparkSession, root: str) -> DataFrame:
     """Employee rows naming an unknown department."""
-    return orphan_rows(_classified(spark, root, [EMPLOYEES.name]), EMPLOYEES, "department_id")
+    return orphan_rows(classified_from_folder(spark, root, [EMPLOYEES.name]), EMPLOYEES, "department_id")
 
 
 def distinct_orphans(spark: SparkSession, root: str) -> DataFrame:
     """The orphan report: each distinct orphan row once, with the keys it failed."""
-    return merge_orphans(_classified(spark, root, [EMPLOYEES.name]), EMPLOYEES)
+    return merge_orphans(classified_from_folder(spark, root, [EMPLOYEES.name]), EMPLOYEES)
 
 
 def orphan_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +139,7 @@ def orphan_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def preview(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
     """The first accepted employee lines by (id, upload_id, line_no)."""
-    accepted = accepted_employee_lines(_classified(spark, root, [EMPLOYEES.name]))
+    accepted = accepted_employee_lines(classified_from_folder(spark, root, [EMPLOYEES.name]))
     first = accepted.orderBy("id", "upload_id", "line_no").limit(rows)
     return first.select("run", *EMPLOYEES.field_names)
 
@@ -152,12 +153,12 @@ def newest_accepted(classified: DataFrame, spec=EMPLOYEES) -> DataFrame:
 
 def last_write_wins(spark: SparkSession, root: str) -> DataFrame:
     """One accepted employee row per id: the newest in source order."""
-    return newest_accepted(_classified(spark, root, [EMPLOYEES.name]))
+    return newest_accepted(classified_from_folder(spark, root, [EMPLOYEES.name]))
 
 
 def conflicting_updates(spark: SparkSession, root: str) -> DataFrame:
     """Ids sent with differing values among accepted lines, and the winning run."""
-    accepted = accepted_employee_lines(_classified(spark, root, [EMPLOYEES.name]))
+    accepted = accepted_employee_lines(classified_from_folder(spark, root, [EMPLOYEES.name]))
     values = F.struct(*[F.col(c) for c in EMPLOYEES.field_names if c != EMPLOYEES.key])
     per_id = accepted.groupBy("id").agg(
         F.count_distinct(values).alias("versions"),

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.operators.merge import latest_per_key, upsert
-from keyloom.plans.backups import UnknownRunError, backup, restore
+from keyloom.plans.backups import UnknownRunError, backup, restore, restore_every_run
 from keyloom.sources.files import read_backup
-from keyloom.spec import JOBS
+from keyloom.spec import HIRED_EMPLOYEES, JOBS
 
 SCHEMA = "id bigint, job string, run string"
 
@@ -83,9 +83,6 @@ def test_latest_per_key_ignores_input_order_and_partitioning(spark):
 
 
 def test_restoring_every_run_of_one_backup_reproduces_the_table(spark, scratch):
-    from keyloom.plans.backups import restore_every_run
-    from keyloom.spec import HIRED_EMPLOYEES
-
     schema = "id bigint, name string, datetime timestamp, department_id bigint, job_id bigint, run string"
     rows = [(i, None if i % 7 == 0 else f" n{i} ", None, i % 3, None if i % 5 == 0 else i, f"r{i % 4}") for i in range(50)]
     table = spark.createDataFrame(rows, schema)

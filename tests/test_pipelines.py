@@ -6,9 +6,12 @@ import os
 from pyspark.sql import functions as F
 
 from keyloom.plans import database, ingest
+from keyloom.plans.audits import unapplied_classification
+from keyloom.plans.validation import newest_accepted
+from keyloom.sources import jdbc
 from keyloom.plans.uploads import chunked_lines, land
 from keyloom.sources.files import read_archive
-from keyloom.sources.tables import Workspace
+from keyloom.sources.tables import TableFolder, Workspace
 from keyloom.spec import HIRED_EMPLOYEES
 from keyloom.streaming import ingest_stream
 from tests.builders import lines_of, upload, write_tables
@@ -147,15 +150,10 @@ def test_database_merge_is_idempotent_and_round_trips_text(spark, scratch):
     url = "jdbc:derby:memory:keyloom_test_merge;create=true"
     first = table(database.jdbc_upsert(spark, root, url=url.replace("merge", "merge1")))
     assert first == [(1, "O'Hara, \"Jo\"", 1, 1, "u1"), (2, None, None, None, "r0"), (3, "Zoë 読", 1, 1, "u1")]
-    from keyloom.plans.validation import newest_accepted
-    from keyloom.plans.audits import _applied_classification
-    from keyloom.sources import jdbc
-    from keyloom.sources.tables import TableFolder
-
     url2 = url.replace("merge", "merge2")
     t = TableFolder(spark, root)
     database.load_database(spark, url2, t.hired_employees, t.runs)
-    batch = newest_accepted(_applied_classification(t, ["hired_employees"]))
+    batch = newest_accepted(unapplied_classification(t, ["hired_employees"]))
     jdbc.upsert_keyed(batch, url2, "hired_employees", "id")
     jdbc.upsert_keyed(batch, url2, "hired_employees", "id")
     again = jdbc.read_keyed(spark, url2, "hired_employees", "id")

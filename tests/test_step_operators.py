@@ -35,7 +35,7 @@ def test_step_chain_accepts_what_classify_accepts(spark, scratch):
         clean.union_orphans(clean.rows_without_parent(rows, jobs, "job_id"), clean.rows_without_parent(rows, deps, "department_id"))
     )
     valid = clean.rows_with_parent(clean.rows_with_parent(rows, jobs, "job_id"), deps, "department_id")
-    expected = validation.accepted_employee_lines(validation._classified(spark, root, ["hired_employees"]))
+    expected = validation.accepted_employee_lines(validation.classified_from_folder(spark, root, ["hired_employees"]))
     expected = expected.where(F.col("upload_id") == "u1").select(*HIRED_EMPLOYEES.stored_columns)
     assert sorted(valid.select(*HIRED_EMPLOYEES.stored_columns).collect()) == sorted(expected.collect())
     assert sorted(orphans.select("id").collect()) == sorted(

@@ -198,7 +198,14 @@ def ingest(
         spec = get_spec(name)
         accepted = accepted_rows(classified, spec, run="run", keep=("line_no",))
         write_archive(accepted, workspace.path("archive"), spec)
-        newest = latest_per_key(accepted, spec.key, ["run", "line_no"]).select(*spec.stored_columns)
+        # The rows this batch upserts are written once: the size check of
+        # the upsert and the upsert itself then read them instead of
+        # reducing the accepted lines twice.
+        newest_path = f"{marker}/newest/{name}"
+        latest_per_key(accepted, spec.key, ["run", "line_no"]).select(*spec.stored_columns).write.mode(
+            "overwrite"
+        ).parquet(newest_path)
+        newest = spark.read.parquet(newest_path)
         table_path = versions.version_path(workspace.path("tables", name), batch)
         upsert(tables[name].select(*spec.stored_columns), newest, spec.key).write.mode("overwrite").parquet(table_path)
         results[name] = spark.read.parquet(table_path)

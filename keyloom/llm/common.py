@@ -11,6 +11,9 @@ from keyloom.sources.tables import Workspace
 #: A word: a longest run of characters other than space and U+0009 to U+000D.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Rows up to which a table of a few numbers each is broadcast; beyond, Spark shuffles.
+SMALL_ROWS = 250_000
+
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the session's shared scratch folder and read
@@ -54,20 +57,29 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = staged(small.union(low).distinct(), "edges")
 
 
-def leader_pairs(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of the ids that share a bucket of
-    ``members(bucket, id)``: each id with the smallest one of its bucket, so
-    their number never exceeds that of the members."""
-    leads = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last")
-    leads = bounded_broadcast(staged(leads, "leads"))
-    return members.join(leads, "bucket").where("a <> id").select("a", F.col("id").alias("b")).distinct()
+def small(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint if it has few enough rows for any driver."""
+    return bounded_broadcast(df, SMALL_ROWS)
+
+
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members(bucket, id)`` whose bucket holds several ids,
+    with the smallest of them as ``lead``."""
+    leads = members.groupBy("bucket").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").drop("last")
+    return staged(members.join(small(staged(leads, "leads")), "bucket"), "shared-buckets")
+
+
+def leader_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of every id with the leads of its buckets: never more
+    than there are members."""
+    return shared.where("lead <> id").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
 
 
-def pairs_across(members: DataFrame, components: DataFrame) -> DataFrame:
+def pairs_across(shared: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of ids that share a bucket but lie in different
     ``components(id, component)``; an id without one is its own."""
-    labelled = members.join(bounded_broadcast(components), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = shared.select("bucket", "id").join(small(components), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = staged(labelled.join(bounded_broadcast(staged(mixed.select("bucket"), "mixed-buckets")), "bucket"), "mixed-members")
+    rows = staged(labelled.join(small(staged(mixed.select("bucket"), "mixed-buckets")), "bucket"), "mixed-members")
     others = rows.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
     return rows.join(others, "bucket").where("component < other").select(F.col("id").alias("a"), "b").distinct()

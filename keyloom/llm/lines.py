@@ -17,11 +17,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import connected_components, leader_pairs, pairs_across, staged
-from keyloom.operators.joins import bounded_broadcast
+from keyloom.llm.common import connected_components, leader_pairs, pairs_across, shared_buckets, small, staged
 
 #: Lines with fewer words always stay.
 LEAST_WORDS = 5
+#: Signs that do not count, apart from line ends.
+SIGNS = "\t\r.,;:!?\"'`()[]{}<>|/\\_-#$%&*+=@^~\u00a0\u00a1\u00ab\u00bb\u00bf\u2013\u2014\u2018\u2019\u201c\u201d\u201e\u2026"
 #: Bits of the SimHash, and blocks they are cut into.
 BITS, BLOCKS = 60, 4
 #: Counters of 20 bits side by side in one number, and the bits they count.
@@ -29,21 +30,21 @@ LANES = 3
 ONES = sum(1 << (20 * lane) for lane in range(LANES))
 
 
-def normalised(line: Column) -> Column:
-    """``line`` in lower case, digits as 0, other signs as single spaces."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}", "0"), r"[^\p{L}\p{M}0]+", " "))
+def normalised(text: Column) -> Column:
+    """``text`` in lower case, digits as 0 and signs as spaces."""
+    return F.translate(F.lower(text), SIGNS + "123456789", " " * len(SIGNS) + "0" * 9)
 
 
-def occurrences(docs: DataFrame) -> DataFrame:
-    """One row per line of at least ``LEAST_WORDS`` words: the document's
-    row, the line's number and its normalised words."""
-    plain = F.transform(F.split("text", "\n"), normalised)
-    return (
-        docs.select("doc", F.posexplode(plain).alias("line_no", "plain"))
-        .withColumn("words", F.length("plain") - F.length(F.translate("plain", " ", "")) + 1)
-        .where(F.col("words") >= LEAST_WORDS)
-        .withColumn("id", F.xxhash64("plain"))
-    )
+def words_of(plain: Column) -> Column:
+    return F.array_remove(F.split(plain, " "), "")
+
+
+def long_lines(docs: DataFrame) -> DataFrame:
+    """One row per line of at least ``LEAST_WORDS`` words of ``docs(doc, text)``:
+    the line's number, its normalised text and a hash of its words."""
+    lines = docs.select("doc", F.posexplode(F.split(normalised(F.col("text")), "\n")).alias("line_no", "plain"))
+    rows = lines.withColumn("words", F.transform(F.array(words_of(F.col("plain"))), lambda x: F.struct(F.size(x).alias("n"), F.xxhash64(x).alias("id")))[0])
+    return rows.where(F.col("words.n") >= LEAST_WORDS).select("doc", "line_no", "plain", F.col("words.n").alias("words"), F.col("words.id").alias("id"))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def simhashes(lines: DataFrame) -> DataFrame:
     The words of a line are counted where it is read, three bits at a time.
     """
     rows = lines.select("id", "words", "plain", F.monotonically_increasing_id().alias("row"))
-    words = rows.select("id", "words", "row", F.explode(F.split("plain", " ")).alias("word"))
+    words = rows.select("id", "words", "row", F.explode(words_of(F.col("plain"))).alias("word"))
     step = BITS // LANES
     counts = [F.sum(F.shiftright("hash", k).bitwiseAND(F.lit(ONES))).alias(f"c{k}") for k in range(step)]
     # Bits k, k + 20 and k + 40 of the hash are the lanes of counter k.
@@ -76,16 +77,16 @@ def block_pairs(hashes: DataFrame) -> DataFrame:
 
 def word_signs(plain: Column) -> Column:
     """A sign per word, so that an edit distance counts whole words."""
-    return F.array_join(F.transform(F.split(plain, " "), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
+    return F.array_join(F.transform(words_of(plain), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
 
 
-def similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+def similar(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
     """The ``pairs(a, b)`` of lines whose word edit similarity is at least ``least``."""
     pairs = staged(pairs, "line-pairs")
     wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
-    signs = occurrences(docs).join(bounded_broadcast(wanted), "id").select("id", word_signs(F.col("plain")).alias("signs"))
+    signs = lines.select("id", "plain").join(small(wanted), "id").select("id", word_signs(F.col("plain")).alias("signs"))
     signs = staged(signs.groupBy("id").agg(F.first("signs").alias("signs")), "line-signs")
-    a, b = (bounded_broadcast(signs.select(F.col("id").alias(x), F.col("signs").alias(f"{x}_signs"))) for x in "ab")
+    a, b = (signs.select(F.col("id").alias(x), F.col("signs").alias(f"{x}_signs")) for x in "ab")
     longest = F.greatest(F.length("a_signs"), F.length("b_signs"))
     allowed = F.floor(longest * (1 - least) + 1e-9).cast("int")
     close = F.abs(F.length("a_signs") - F.length("b_signs")) <= allowed
@@ -95,24 +96,20 @@ def similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, least: float = 0.75) -> DataFrame:
     """``(doc, line_no)`` of every line of ``docs(doc, text)`` that is not the
     first of its group, by ``doc`` and number."""
-    seen = occurrences(docs)
-    distinct = staged(
-        seen.select("id", "doc", "line_no").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("rows")),
-        "line-firsts",
-    )
-    hashes = staged(simhashes(seen).groupBy("id").agg(F.min("simhash").alias("simhash")), "line-hashes")
-    members = block_pairs(hashes)
-    links = staged(similar(leader_pairs(members), docs, least), "line-links")
-    groups = connected_components(links)
-    links = links.union(similar(pairs_across(members, groups), docs, least))
+    lines = staged(long_lines(docs), "long-lines")
+    first = F.min(F.struct("doc", "line_no")).alias("first")
+    distinct = staged(lines.groupBy("id").agg(first, F.count("*").alias("rows")), "line-firsts")
+    hashes = staged(simhashes(lines).groupBy("id").agg(F.min("simhash").alias("simhash")), "line-hashes")
+    shared = shared_buckets(block_pairs(hashes))
+    links = staged(similar(leader_pairs(shared), lines, least), "line-links")
+    links = links.union(similar(pairs_across(shared, connected_components(links)), lines, least))
     groups = staged(connected_components(links), "line-groups")
 
-    grouped = distinct.join(bounded_broadcast(groups), "id").select("id", "first", "component")
-    firsts = grouped.groupBy("component").agg(F.min("first").alias("kept"))
-    near = grouped.join(bounded_broadcast(firsts), "component").select("id", "kept")
-    exact = distinct.where("rows > 1").join(bounded_broadcast(groups), "id", "left_anti").select("id", F.col("first").alias("kept"))
-    kept = bounded_broadcast(staged(near.union(exact), "lines-kept"))
-    return seen.select("id", "doc", "line_no").join(kept, "id").where(F.struct("doc", "line_no") != F.col("kept")).select("doc", "line_no")
+    grouped = distinct.join(small(groups), "id").select("id", "first", "component")
+    near = grouped.join(grouped.groupBy("component").agg(F.min("first").alias("kept")), "component").select("id", "kept")
+    exact = distinct.where("rows > 1").join(small(groups), "id", "left_anti").select("id", F.col("first").alias("kept"))
+    kept = small(staged(near.union(exact), "lines-kept"))
+    return lines.select("id", "doc", "line_no").join(kept, "id").where(F.struct("doc", "line_no") != F.col("kept")).select("doc", "line_no")
 
 
 def drop_repeated_lines(docs: DataFrame, least: float = 0.75) -> DataFrame:
@@ -128,12 +125,14 @@ def drop_repeated_lines(docs: DataFrame, least: float = 0.75) -> DataFrame:
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("turn"))
     removed = repeated_lines(docs.where("text is not null").select(key.alias("doc"), "text"), least)
     removed = removed.groupBy("doc").agg(F.collect_set("line_no").alias("_removed"))
-    removed = bounded_broadcast(staged(removed, "lines-removed"))
+    removed = small(staged(removed, "lines-removed"))
     lines = F.split("text", "\n")
     none = F.array().cast("array<int>")
+    removed = removed.select(F.col("doc.doc_id").alias("_id"), F.col("doc.turn").alias("_turn"), "_removed")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_turn"))
     return (
         docs.drop("lines", "lines_removed")
-        .join(removed.select(F.col("doc.doc_id").alias("_id"), F.col("doc.turn").alias("_turn"), "_removed"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_turn")), "left")
+        .join(removed, same, "left")
         .withColumn("lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
         .withColumn("lines_removed", F.size(F.coalesce("_removed", none)))
         .withColumn(

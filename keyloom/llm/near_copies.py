@@ -24,8 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import connected_components, staged
-from keyloom.operators.joins import bounded_broadcast
+from keyloom.llm.common import connected_components, small, staged
 
 SHINGLE_WORDS = 5
 #: Odd multipliers for the words of a shingle, and one for the words of a shorter text.
@@ -202,22 +201,22 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
             sets = [shingles(x) for x in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "size": [len(x) for x in sets], "shingles": [x.view(np.int64) for x in sets]})
 
-    one_each = docs.join(bounded_broadcast(staged(mostly, "mostly-shared")), (F.col("id") == F.col("_id")) & F.col("doc_id").eqNullSafe(F.col("_first")))
+    one_each = docs.join(small(staged(mostly, "mostly-shared")), (F.col("id") == F.col("_id")) & F.col("doc_id").eqNullSafe(F.col("_first")))
     sets = one_each.select("id", "text").mapInPandas(to_sets, "id long, size int, shingles array<long>")
     sets = staged(sets.withColumn("shingles", F.sort_array("shingles")).dropDuplicates(["id"]), "shingle-sets")
 
     links = staged(linked(staged(leaders(sets, percent), "leader-pairs"), sets, percent), "leader-links")
-    groups = bounded_broadcast(connected_components(links))
+    groups = small(connected_components(links))
     grouped = staged(sets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped-sets")
     between = count_shared(grouped.select("id", F.col("component").alias("owner"), "shingles"), percent, max(1, ranges // 4))
-    rest = staged(grouped.join(bounded_broadcast(staged(between.where("spare >= 0").select("id"), "open-texts")), "id"), "open-sets")
+    rest = staged(grouped.join(small(staged(between.where("spare >= 0").select("id"), "open-texts")), "id"), "open-sets")
     links = links.union(links_across(rest, percent))
 
     components = staged(connected_components(links), "text-components")
     smallest = components.join(texts, "id").groupBy("component").agg(F.min("first").alias("component_id"))
     found = components.join(smallest, "component").select("id", "component_id")
     facts = shared.select("id", "size").join(texts, "id").join(found, "id", "left").select("id", "size", F.coalesce("component_id", "first").alias("component_id"))
-    return keys.join(bounded_broadcast(staged(facts, "text-facts")), "id").select(
+    return keys.join(small(staged(facts, "text-facts")), "id").select(
         "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
@@ -229,6 +228,6 @@ def drop_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     kept = staged(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("_rows")), "kept-documents")
     kept = kept.withColumnRenamed("doc_id", "_kept")
     same = F.col("doc_id").eqNullSafe(F.col("_kept"))
-    once = docs.join(bounded_broadcast(kept.where("_rows = 1")), same)
-    repeated = docs.join(bounded_broadcast(kept.where("_rows > 1")), same).dropDuplicates(["doc_id"])
+    once = docs.join(small(kept.where("_rows = 1")), same)
+    repeated = docs.join(small(kept.where("_rows > 1")), same).dropDuplicates(["doc_id"])
     return once.union(repeated).drop("_kept", "_rows")

@@ -11,21 +11,16 @@ fingerprinted where it is read.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keyloom.llm.common import let
+
 BINS = 128
 #: Bits that name a winning sample, and resolution of the logarithms compared.
 NAME_BITS, SCALE = 24, float(1 << 20)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def uniform(term: Column, number: int) -> Column:
     """A variate in (0, 1) fixed by ``term`` and ``number``."""
     return (F.shiftrightunsigned(F.xxhash64(term, F.lit(number)), 12).cast("double") + 0.5) / float(1 << 52)

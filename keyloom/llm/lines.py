@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are normalised (case, digits, punctuation and spacing do not count) and
-equal ones become one line.  A SimHash of its words cut into four blocks is
+equal ones become one line.  A SimHash of its word pairs cut into four blocks is
 compared by pairs of blocks: lines whose hashes differ in at most two bits
 agree in two blocks at least, so they always meet.  Lines that meet are
 linked if their word edit similarity is high enough, and of every connected
@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import connected_components, leader_pairs, pairs_across, shared_buckets, small, staged
+from keyloom.llm.common import connected_components, leader_pairs, let, pairs_across, shared_buckets, small, staged
 
 #: Lines with fewer words always stay.
 LEAST_WORDS = 5
@@ -50,17 +50,22 @@ def long_lines(docs: DataFrame) -> DataFrame:
 def simhashes(lines: DataFrame) -> DataFrame:
     """``(id, simhash)`` of distinct lines ``(id, plain, words)``.
 
-    A bit is set if it is set in the hashes of more than half of the words.
-    The words of a line are counted where it is read, three bits at a time.
+    A bit is set if it is set in the hashes of more than half of the pairs of
+    neighbouring words: single words are mostly the same few in any line.
+    They are counted where the line is read, three bits at a time.
     """
-    rows = lines.select("id", "words", "plain", F.monotonically_increasing_id().alias("row"))
-    words = rows.select("id", "words", "row", F.explode(words_of(F.col("plain"))).alias("word"))
+    rows = lines.select("id", (F.col("words") - 1).alias("pairs"), "plain", F.monotonically_increasing_id().alias("row"))
+    hashes = let(
+        words_of(F.col("plain")),
+        lambda words: F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.xxhash64(F.get(words, i), word)),
+    )
+    pairs = rows.select("id", "pairs", "row", F.explode(hashes).alias("hash"))
     step = BITS // LANES
     counts = [F.sum(F.shiftright("hash", k).bitwiseAND(F.lit(ONES))).alias(f"c{k}") for k in range(step)]
     # Bits k, k + 20 and k + 40 of the hash are the lanes of counter k.
-    sums = words.select("id", "words", "row", F.shiftrightunsigned(F.xxhash64("word"), 4).alias("hash")).groupBy("row", "id", "words").agg(*counts)
+    sums = pairs.withColumn("hash", F.shiftrightunsigned("hash", 4)).groupBy("row", "id", "pairs").agg(*counts)
     bits = [
-        F.when(F.shiftright(f"c{k}", 20 * lane).bitwiseAND(F.lit((1 << 20) - 1)) * 2 > F.col("words"), F.lit(1 << (k + step * lane))).otherwise(F.lit(0))
+        F.when(F.shiftright(f"c{k}", 20 * lane).bitwiseAND(F.lit((1 << 20) - 1)) * 2 > F.col("pairs"), F.lit(1 << (k + step * lane))).otherwise(F.lit(0))
         for k in range(step)
         for lane in range(LANES)
     ]

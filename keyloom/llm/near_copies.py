@@ -8,8 +8,9 @@ group if enough of its shingles lie in the union of the group's shingles.
 1. Taken against the union of all other texts, the bound leaves only texts
    that are mostly made of shared shingles.
 2. Those are joined to a similar leader each, which forms the groups.
-3. The bound is taken again for each remaining text and each other group, and
-   only the groups that pass it are opened and compared member by member.
+3. The bound is taken again against the union of all other groups.  Texts
+   that still pass probe those groups with their rarest shingles, and only
+   groups that answer are opened and compared.
 
 A shared shingle costs a row per text that has it, never one per pair.
 """
@@ -162,21 +163,24 @@ def leaders(sets: DataFrame, percent: int) -> DataFrame:
 
 def links_across(sets: DataFrame, percent: int) -> DataFrame:
     """Links between texts of different groups among ``sets(id, component,
-    size, shingles)``."""
+    size, shingles)``.
+
+    A text probes the other groups with its rarest shingles, as many as a
+    linked text can't all lack; a group is opened for the members that meet a
+    probe with one of their own.
+    """
     rows = staged(sets.select("id", "component", "size", F.explode("shingles").alias("shingle")), "group-shingles")
-    matrix = rows.select("shingle", "component").distinct()
-    groups = matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
-    # Rarest shingles first; those no other group has can't lead to a link.
-    ordered = rows.join(groups, "shingle").groupBy("id", "component", "size").agg(F.sort_array(F.collect_list(F.struct("groups", "shingle"))).alias("found"))
+    groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("texts"))
+    groups = groups.where("low < high").select("shingle", "texts")
+    # Shingles that no other group has use up probes but lead nowhere.
+    ordered = rows.join(groups, "shingle").groupBy("id", "component", "size").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("found"))
     spare = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("found"))
-    probes = ordered.where(spare > 0).select("id", "component", F.explode(F.slice("found", 1, spare.cast("int"))).alias("x")).select("id", "component", F.col("x.shingle").alias("shingle"))
-    other = matrix.withColumnRenamed("component", "other")
-    met = staged(probes.join(other, "shingle").where("component < other").select("id", "other").distinct(), "groups-met")
-    overlap = met.join(rows, "id").join(other, ["shingle", "other"]).groupBy("id", "size", "other").count()
-    opened = overlap.where(F.col("count") * 100 >= F.col("size") * percent).select(F.col("id").alias("a"), F.col("size").alias("a_size"), "other")
-    inside = sets.select(F.col("id").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("other"))
-    alike = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    return linked(staged(opened.join(inside, "other").where(alike).select("a", "b"), "opened-pairs"), sets, percent)
+    probes = ordered.where(spare > 0).select("id", "component", "size", F.explode(F.slice("found.shingle", 1, spare.cast("int"))).alias("shingle"))
+    probes = staged(probes, "probes")
+    other = probes.select("shingle", F.col("id").alias("b"), F.col("component").alias("other"), F.col("size").alias("b_size"))
+    alike = F.least("size", "b_size") * 100 >= F.greatest("size", "b_size") * percent
+    met = probes.join(other, "shingle").where((F.col("component") < F.col("other")) & alike)
+    return linked(staged(met.select(F.col("id").alias("a"), "b").distinct(), "opened-pairs"), sets, percent)
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:

@@ -1,6 +1,6 @@
 """Language identification that can tell mixed texts apart.
 
-Every word gets a score per language from letter trigrams.  The script of a
+Every word, a run of letters, gets a score per language from its trigrams.  The script of a
 word (by Unicode range) first narrows the languages it may belong to.  The
 best labelling of all words, where every change of language costs a fixed
 penalty, then splits the text into spans; a document's language is the one
@@ -9,10 +9,9 @@ that labels most of its letters.
 
 from __future__ import annotations
 
-import bisect
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,44 +25,67 @@ SCRIPTS = [
     (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3040, "kana"), (0x3100, "han"),
     (0xA000, "other"), (0xAC00, "hangul"), (0xD800, "other"), (0x20000, "han"), (0x30000, "other"),
 ]
-SCRIPT_STARTS = [start for start, _ in SCRIPTS]
+SCRIPT_STARTS = np.array([start for start, _ in SCRIPTS], dtype=np.uint32)
+SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
+SCRIPT_NUMBERS = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
 
 #: Cost of a change of language, in the unit of the scores (nats).
 SWITCH_PENALTY = 20.0
-#: Words whose scores a task remembers.
-REMEMBERED_WORDS = 1 << 19
+#: Numbers that trigrams are hashed to.
+GRAMS = 1 << 17
 #: A language is a candidate for a script that has this share of its letters.
 SCRIPT_SHARE = 0.005
 
 
-def script_of(letter: str) -> str:
-    return SCRIPTS[bisect.bisect_right(SCRIPT_STARTS, ord(letter)) - 1][1]
+@cache
+def letter_table() -> np.ndarray:
+    """For every code point whether it is a letter."""
+    return np.fromiter((chr(code).isalpha() for code in range(0x110000)), dtype=bool, count=0x110000)
 
 
-def letters_of(word: str) -> str:
-    """``word`` in lower case without anything that is not a letter."""
-    return word.lower() if word.isalpha() else "".join(filter(str.isalpha, word.lower()))
-
-
-def trigrams(letters: str) -> list[str]:
-    padded = f" {letters} "
-    return [padded[i : i + 3] for i in range(len(padded) - 2)]
+@dataclass
+class Words:
+    """The words of a text: all their trigrams in a row, where each word
+    starts among them and in the text, and the script of its first letter."""
+
+    grams: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    scripts: np.ndarray
+
+    @classmethod
+    def of(cls, text: str | None) -> Words:
+        codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        letters = letter_table()[codes]
+        around = np.zeros(len(codes) + 2, dtype=np.uint32)
+        around[1:-1] = codes * letters
+        places = np.flatnonzero(letters & (around[:-2] == 0))
+        # One trigram per letter, with its neighbours; 0 stands for the end of a word.
+        mixed = (around[:-2] * np.uint32(0x9E3779B1) + around[1:-1]) * np.uint32(0x85EBCA77) + around[2:]
+        grams = ((mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(15))[letters].astype(np.int64)
+        scripts = SCRIPT_NUMBERS[np.searchsorted(SCRIPT_STARTS, codes[places], side="right") - 1]
+        return cls(grams, (np.cumsum(letters) - 1)[places], places, scripts)
+
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.starts, append=len(self.grams))
 
 
 @dataclass
 class LanguageModel:
-    """Log probabilities of trigrams, and the scripts in use, per language.
-
-    ``grams`` and ``scripts`` give row numbers in ``logs`` and ``usual``; the
-    last row of each is for what was never seen.
-    """
+    """Per language, the log probability of every trigram number and the
+    scripts in use."""
 
     languages: list[str]
-    grams: dict[str, int]
     logs: np.ndarray
-    scripts: dict[str, int]
     usual: np.ndarray
 
+    def scores(self, words: Words) -> np.ndarray:
+        """A row per word, relative to its best language."""
+        scores = np.add.reduceat(self.logs[words.grams], words.starts, axis=0)
+        usual = self.usual[words.scripts]
+        best = np.where(usual, scores, -np.inf).max(axis=1, keepdims=True)
+        return np.where(usual, scores - best, -2 * SWITCH_PENALTY)
+
 
 def learn_languages(docs: DataFrame, rows_per_language: int = 1000) -> LanguageModel:
     """A model learned from ``text`` and ``lang`` of about
@@ -76,68 +98,30 @@ def learn_languages(docs: DataFrame, rows_per_language: int = 1000) -> LanguageM
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen: Counter = Counter()
-            for lang, text in zip(batch["lang"], batch["text"]):
-                for word, n in Counter(text.split()).items():
-                    if letters := letters_of(word):
-                        seen[lang, "script", script_of(letters[0])] += n * len(letters)
-                        for gram in trigrams(letters):
-                            seen[lang, "gram", gram] += n
-            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["lang", "kind", "value", "n"])
-
-    # At most the trigrams that a bounded sample can hold come to the driver.
-    counts = chosen.select("lang", "text").mapInPandas(count, "lang string, kind string, value string, n long")
-    rows = counts.groupBy("lang", "kind", "value").agg(F.sum("n").alias("n")).where("kind = 'script' or n > 1").toPandas()
+            for lang, texts in batch.groupby("lang")["text"]:
+                total = np.zeros(GRAMS + len(SCRIPT_NAMES), dtype=np.int64)
+                for text in texts:
+                    words = Words.of(text)
+                    total[:GRAMS] += np.bincount(words.grams, minlength=GRAMS)
+                    total[GRAMS:] += np.bincount(words.scripts, weights=words.lengths(), minlength=len(SCRIPT_NAMES)).astype(np.int64)
+                seen = np.flatnonzero(total)
+                yield pd.DataFrame({"lang": lang, "number": seen, "n": total[seen]})
+
+    # A fixed number of sums per language comes to the driver.
+    counts = chosen.select("lang", "text").mapInPandas(count, "lang string, number int, n long")
+    rows = counts.groupBy("lang", "number").agg(F.sum("n").alias("n")).toPandas()
     return model_of(rows)
 
 
 def model_of(rows: pd.DataFrame) -> LanguageModel:
-    """A model from counts per language of trigrams and script letters."""
+    """A model from counts per language: trigram numbers, then scripts."""
     languages = sorted(rows["lang"].unique())
-    tables = [
-        rows[rows["kind"] == kind].pivot_table(index="value", columns="lang", values="n", fill_value=0.0).reindex(columns=languages, fill_value=0.0)
-        for kind in ("gram", "script")
-    ]
-    grams, scripts = (np.vstack([table.to_numpy(dtype=float), np.zeros(len(languages))]) for table in tables)
-    logs = np.log(grams + 0.5) - np.log((grams + 0.5).sum(axis=0))
+    counts = np.zeros((GRAMS + len(SCRIPT_NAMES), len(languages)))
+    counts[rows["number"], np.searchsorted(languages, rows["lang"]) if languages else []] = rows["n"]
+    grams, scripts = counts[:GRAMS] + 0.1, counts[GRAMS:]
     usual = scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
     usual[~usual.any(axis=1)] = True
-    rows_of = [{value: i for i, value in enumerate(table.index)} for table in tables]
-    return LanguageModel(languages, rows_of[0], logs, rows_of[1], usual)
-
-
-class WordScores(dict):
-    """Row numbers of words in a table of their scores per language.
-
-    Looking up a new word only notes its trigrams; ``settle`` scores all new
-    words at once, relative to each word's best language.
-    """
-
-    def __init__(self, model: LanguageModel, capacity: int):
-        super().__init__()
-        self.model = model
-        self.scores = np.zeros((capacity, len(model.languages)), dtype=np.float32)
-        self.letters = np.zeros(capacity, dtype=np.int64)
-        self.new: list[tuple[int, int, int]] = []
-        self.new_grams: list[int] = []
-
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        if letters := letters_of(word):
-            self.letters[row] = len(letters)
-            self.new.append((row, len(self.new_grams), self.model.scripts.get(script_of(letters[0]), -1)))
-            grams, unseen = self.model.grams, -1
-            self.new_grams += [grams.get(gram, unseen) for gram in trigrams(letters)]
-        return row
-
-    def settle(self) -> None:
-        if self.new:
-            rows, starts, scripts = np.array(self.new).T
-            scores = np.add.reduceat(self.model.logs[self.new_grams], starts, axis=0)
-            usual = self.model.usual[scripts]
-            best = np.where(usual, scores, -np.inf).max(axis=1, keepdims=True)
-            self.scores[rows] = np.where(usual, scores - best, -2 * SWITCH_PENALTY)
-            self.new, self.new_grams = [], []
+    return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), usual)
 
 
 def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -164,30 +148,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_spans``.
 
     ``lang_pred`` labels most letters of the text, ``lang_score`` is its share
-    of them, and ``lang_spans`` lists ``(first_word, words, lang)`` in order.
+    of them, and ``lang_spans`` lists ``(start, length, lang)`` in characters.
     A text that is null or has no letter gets ``und``, 0 and no spans.
     """
 
-    @F.pandas_udf("lang_pred string, lang_score double, lang_spans array<struct<first_word: int, words: int, lang: string>>")
+    @F.pandas_udf("lang_pred string, lang_score double, lang_spans array<struct<start: int, length: int, lang: string>>")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cache = WordScores(model, REMEMBERED_WORDS)
         for texts in batches:
             out = []
             for text in texts:
-                words = (text or "").split()
-                if len(cache) + len(words) > len(cache.letters):
-                    cache = WordScores(model, max(REMEMBERED_WORDS, len(words)))
-                rows = np.fromiter(map(cache.__getitem__, words), dtype=np.int64, count=len(words))
-                cache.settle()
-                letters = cache.letters[rows]
-                if not model.languages or not letters.any():
+                words = Words.of(text)
+                if not model.languages or not len(words.grams):
                     out.append(("und", 0.0, []))
                     continue
-                labels = best_labels(cache.scores[rows], penalty)
-                share = np.bincount(labels, weights=letters, minlength=len(model.languages)) / letters.sum()
-                starts = np.flatnonzero(np.diff(labels, prepend=-1))
-                ends = np.append(starts[1:], len(labels))
-                spans = [{"first_word": int(a), "words": int(b - a), "lang": model.languages[labels[a]]} for a, b in zip(starts, ends)]
+                labels = best_labels(model.scores(words), penalty)
+                share = np.bincount(labels, weights=words.lengths(), minlength=len(model.languages)) / len(words.grams)
+                first = np.flatnonzero(np.diff(labels, prepend=-1))
+                edges = [*words.places[first].tolist(), len(text)]
+                spans = [{"start": a, "length": b - a, "lang": model.languages[k]} for a, b, k in zip(edges, edges[1:], labels[first])]
                 out.append((model.languages[share.argmax()], float(share.max()), spans))
             yield pd.DataFrame(out, columns=["lang_pred", "lang_score", "lang_spans"])
 

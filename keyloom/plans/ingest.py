@@ -220,7 +220,7 @@ def ingest(
     return IngestResult(
         tables=results,
         classified=classified,
-        rejects=spark.read.parquet(workspace.path("rejects")),
+        rejects=spark.read.schema(rejects.schema).parquet(workspace.path("rejects")),
         ledger=spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path),
         workspace=workspace,
         batch=batch,
@@ -228,7 +228,10 @@ def ingest(
 
 
 def seed_ledger(ledger: DataFrame, workspace: Workspace) -> None:
-    """Copy an existing ledger into the workspace, where runs get appended."""
+    """Start the workspace's ledger as a copy of ``ledger``, unless it already
+    has one: runs are only ever appended to that."""
+    if versions.readable(workspace.spark, workspace.path("ledger")):
+        return
     ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(workspace.path("ledger"))
 
 
@@ -238,13 +241,12 @@ def ingest_uploads(
     names: Iterable[str],
     parents_as_of_run: bool,
     workspace: Workspace | None = None,
-    reseed_ledger: bool = True,
 ) -> IngestResult:
     """Ingest every upload of ``names`` found in the tables under ``root``,
     one run per upload, against the tables and ledger stored there.
 
-    The workspace's ledger starts as a copy of the stored one unless
-    ``reseed_ledger`` is false (to continue a workspace's own ledger)."""
+    The ledger of a new workspace starts as a copy of the stored one; calling
+    this again on a workspace continues its own ledger and tables."""
     t = TableFolder(spark, root)
     names = [get_spec(n).name for n in names]
     ws = workspace or Workspace.fresh(spark, "ingest")
@@ -254,8 +256,7 @@ def ingest_uploads(
     for n in names:
         needed.update(fk.parent for fk in get_spec(n).foreign_keys)
     tables = {n: getattr(t, n) for n in sorted(needed)}
-    if reseed_ledger or not versions.readable(spark, ws.path("ledger")):
-        seed_ledger(t.runs, ws)
+    seed_ledger(t.runs, ws)
     return ingest(lines, runs, names, tables, ws, parents_as_of_run)
 
 

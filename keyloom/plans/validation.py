@@ -184,12 +184,12 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return grouped.where(F.col("occurrences") >= 2)
 
 
-def approx_distinct_ids_per_upload(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_ids_per_upload(spark: SparkSession, root: str, log_buckets: int = 14) -> DataFrame:
     """Estimated distinct ids per employee upload, from the raw first field."""
     t = TableFolder(spark, root)
     lines = entity_lines(t.uploads, t.upload_lines, [EMPLOYEES.name])
     first = F.substring_index("text", ",", 1)
     return lines.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct(F.when(first != "", first), rsd).cast("double").alias("approx_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(first != "", first), log_buckets)).cast("double").alias("approx_ids"),
     )

@@ -71,7 +71,7 @@ def test_rerun_changes_nothing(spark, scratch):
     archive_rows = first.archive("hired_employees").count()
     # A second ingest of the same uploads on the same workspace skips every
     # logged run and starts from the tables the first one wrote.
-    second = ingest.ingest_uploads(spark, root, names, True, workspace=ws, reseed_ledger=False)
+    second = ingest.ingest_uploads(spark, root, names, True, workspace=ws)
     assert (first.batch, second.batch) == (0, 1)
     assert table(second.tables["hired_employees"]) == after_first == EXPECTED
     assert second.ledger.count() == 7

@@ -7,6 +7,8 @@ from keyloom.functions.values import (
     is_strict_integer,
     parse_offset_timestamp,
     strict_bigint,
+    utc_date,
+    utc_instant,
 )
 from keyloom.functions.lineage import chunk_run_id, entity_from_path, run_from_path
 
@@ -17,6 +19,8 @@ __all__ = [
     "is_strict_integer",
     "parse_offset_timestamp",
     "strict_bigint",
+    "utc_date",
+    "utc_instant",
     "chunk_run_id",
     "entity_from_path",
     "run_from_path",

@@ -36,6 +36,17 @@ def is_strict_integer(c: Column | str) -> Column:
     return strict_bigint(c).isNotNull()
 
 
+def utc_instant(wall_clock: Column | str) -> Column:
+    """The instant at which UTC clocks showed ``wall_clock``, a timestamp
+    without zone, whatever the session's time zone."""
+    return F.concat(_col(wall_clock).cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The date in UTC at ``instant``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(instant)) / 86_400).cast("int"))
+
+
 def parse_offset_timestamp(
     c: Column | str,
     pattern: str = TIMESTAMP_PATTERN,

@@ -16,17 +16,19 @@ from pyspark.sql import functions as F
 from keyloom.operators.joins import bounded_broadcast
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the row greatest by ``order`` (compared left to right).
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``key`` (a column or several): the row greatest by ``order``,
+    compared left to right.
 
     ``order`` must identify a row within its key (for upload lines,
     ``upload_id`` then ``line_no``), so the result does not depend on how
     the input is partitioned.  Columns keep their order.
     """
-    rest = [c for c in df.columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in list(order) + rest])
-    newest = df.groupBy(key).agg(F.max(packed).alias("_newest"))
-    return newest.select(*[F.col(key) if c == key else F.col(f"_newest.{c}").alias(c) for c in df.columns])
+    newest = df.groupBy(*keys).agg(F.max(packed).alias("_newest"))
+    return newest.select(*[F.col(c) if c in keys else F.col(f"_newest.{c}").alias(c) for c in df.columns])
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:

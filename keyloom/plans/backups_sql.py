@@ -80,3 +80,9 @@ after_uploads AS (
 restored AS (SELECT id, job, run FROM jobs WHERE run = (SELECT run FROM r))
 SELECT id, job, run FROM after_uploads WHERE id NOT IN (SELECT id FROM restored)
 UNION ALL SELECT id, job, run FROM restored"""
+
+COMPACT_BACKUPS_SQL = """
+SELECT id, name, datetime, department_id, job_id, run, backup_id, written_at FROM employee_backups
+QUALIFY row_number() OVER (
+  PARTITION BY run, id ORDER BY written_at DESC, name DESC NULLS LAST, datetime DESC NULLS LAST,
+           department_id DESC NULLS LAST, job_id DESC NULLS LAST, backup_id DESC) = 1"""

@@ -8,14 +8,14 @@ from keyloom.plans.validation_sql import (
     LAST_WRITE_WINS_SQL,
 )
 
-_UPSERT_EMPLOYEES = """
+UPSERT_EMPLOYEES = """
 SELECT id, name, datetime, department_id, job_id, run FROM hired_employees
 WHERE id NOT IN (SELECT id FROM newest)
 UNION ALL
 SELECT id, name, datetime, department_id, job_id, run FROM newest"""
 
 # Employee uploads applied against the dimensions as stored.
-INGEST_HIRED_EMPLOYEES_SQL = CLASSIFIED_SQL + _UPSERT_EMPLOYEES
+INGEST_HIRED_EMPLOYEES_SQL = CLASSIFIED_SQL + UPSERT_EMPLOYEES
 
 INGEST_JOBS_SQL = CLASSIFIED_SQL + """
 SELECT id, job, run FROM jobs WHERE id NOT IN (SELECT id FROM newest_dims WHERE entity = 'jobs')
@@ -29,10 +29,10 @@ SELECT id, label AS department, run FROM newest_dims WHERE entity = 'departments
 
 # All uploads in arrival order, facts checked against the dimensions as
 # they stood when their upload was applied.
-INGEST_BACKLOG_SQL = CLASSIFIED_AS_OF_UPLOAD_SQL + _UPSERT_EMPLOYEES
+INGEST_BACKLOG_SQL = CLASSIFIED_AS_OF_UPLOAD_SQL + UPSERT_EMPLOYEES
 
 # The same with one run per chunk of at most 1000 non-blank lines.
-INGEST_LANDED_CHUNKS_SQL = CLASSIFIED_AS_OF_CHUNK_SQL + _UPSERT_EMPLOYEES
+INGEST_LANDED_CHUNKS_SQL = CLASSIFIED_AS_OF_CHUNK_SQL + UPSERT_EMPLOYEES
 
 # Every accepted employee line, one row per line.
 PROCESSED_ARCHIVE_SQL = CLASSIFIED_SQL + """

@@ -54,11 +54,12 @@ job_keys AS (SELECT DISTINCT id AS key, CAST(NULL AS VARCHAR) AS avail FROM jobs
 
 # Parent keys as applied run by run: a key accepted by a dimension run is
 # present for every later run.
-_PARENTS_AS_OF_RUN = """,
+_DIMENSION_LINES = """,
 dim_ok AS (
   SELECT entity, id_v, run FROM typed
   WHERE entity IN ('departments', 'jobs') AND field_count = width AND NOT list_contains(f, '') AND id_v IS NOT NULL
-),
+)"""
+_PARENTS_AS_OF_RUN = _DIMENSION_LINES + """,
 dep_keys AS (
   SELECT key, CASE WHEN min(avail) = '' THEN NULL ELSE min(avail) END AS avail FROM (
     SELECT id AS key, '' AS avail FROM departments WHERE id IS NOT NULL
@@ -70,6 +71,17 @@ job_keys AS (
     UNION ALL SELECT id_v, run FROM dim_ok WHERE entity = 'jobs') GROUP BY key
 )"""
 
+# Parent keys once every dimension upload is applied.
+_PARENTS_AFTER_ALL = _DIMENSION_LINES + """,
+dep_keys AS (
+  SELECT id AS key, CAST(NULL AS VARCHAR) AS avail FROM departments WHERE id IS NOT NULL
+  UNION SELECT id_v, NULL FROM dim_ok WHERE entity = 'departments'
+),
+job_keys AS (
+  SELECT id AS key, CAST(NULL AS VARCHAR) AS avail FROM jobs WHERE id IS NOT NULL
+  UNION SELECT id_v, NULL FROM dim_ok WHERE entity = 'jobs'
+)"""
+
 _OUTCOMES = """,
 checked AS (
   SELECT t.*,
@@ -120,7 +132,9 @@ CLASSIFIED_SQL = "WITH" + _lines() + _TYPED + _STATIC_PARENTS + _OUTCOMES
 # Every line classified against the dimensions as they stood when its run
 # (its upload) was applied.
 CLASSIFIED_AS_OF_UPLOAD_SQL = "WITH" + _lines() + _TYPED + _PARENTS_AS_OF_RUN + _OUTCOMES
-# The same with one run per chunk of at most 1000 non-blank lines.
+# Every line classified against the dimensions that all uploads leave.
+CLASSIFIED_AFTER_DIMENSIONS_SQL = "WITH" + _lines() + _TYPED + _PARENTS_AFTER_ALL + _OUTCOMES
+# As of its run, with one run per chunk of at most 1000 non-blank lines.
 CLASSIFIED_AS_OF_CHUNK_SQL = "WITH" + _lines(CHUNK_RUN) + _TYPED + _PARENTS_AS_OF_RUN + _OUTCOMES
 
 CLASSIFY_ROWS_SQL = CLASSIFIED_SQL + """

@@ -5,8 +5,8 @@
 * Processed archive: accepted rows as headered CSV at
   ``<root>/<entity>/run=<run>/``, each row with its source line number so
   a replay can restore source order.
-* Backup store: table rows as Avro at ``<root>/<entity>/run=<run>/``,
-  appended and never cleared, each row tagged with the backup that wrote it.
+* Backup store: table rows as Avro at
+  ``<root>/<entity>/run=<run>/backup_id=<backup>/``, appended and never cleared.
 """
 
 from __future__ import annotations
@@ -146,10 +146,11 @@ def write_backup(table: DataFrame, root: str, entity: str, backup_id: str) -> No
     The store is never cleared: earlier backups stay, so a run's directory
     keeps versions of rows that later runs overwrote.  The ``rebalance``
     hint lets adaptive execution split a run that holds most of the table
-    and merge runs that hold few rows, limiting small files.
+    and merge runs that hold few rows, limiting small files.  A backup is a
+    folder of its own within each run, so reading one back skips the others.
     """
     tagged = table.withColumn("backup_id", F.lit(backup_id))
-    tagged.hint("rebalance", "run").write.format(AVRO).mode("append").partitionBy("run").save(f"{root}/{entity}")
+    tagged.hint("rebalance", "run").write.format(AVRO).mode("append").partitionBy("run", "backup_id").save(f"{root}/{entity}")
 
 
 def backup_schema(stored: T.StructType) -> T.StructType:
@@ -157,6 +158,13 @@ def backup_schema(stored: T.StructType) -> T.StructType:
     return T.StructType([*fields, T.StructField("backup_id", T.StringType(), True), T.StructField("run", T.StringType(), True)])
 
 
+def write_compacted(rows: DataFrame, root: str, entity: str) -> DataFrame:
+    """Write backup rows, ``backup_id`` and ``written_at`` included, to a new
+    store and read them back."""
+    rows.hint("rebalance", "run").write.format(AVRO).partitionBy("run").save(f"{root}/{entity}")
+    return rows.sparkSession.read.format(AVRO).schema(rows.schema).load(f"{root}/{entity}").select(*rows.columns)
+
+
 def read_backup(spark: SparkSession, root: str, entity: str, stored: T.StructType, run: str | None = None) -> DataFrame:
     """Rows of the backup store with ``written_at``, the time their file was
     written.  With ``run``, only that run's directory is read."""

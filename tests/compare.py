@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("uploads", "upload_lines", "hired_employees", "departments", "jobs", "runs", "employee_backups")
+TABLES = ("uploads", "upload_lines", "hired_employees", "departments", "jobs", "runs", "upload_runs", "employee_backups")
 
 
 def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

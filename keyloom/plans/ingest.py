@@ -15,10 +15,11 @@ result equals applying the runs one after another in ascending run order:
 
 Every ingest is a numbered batch of a workspace.  Before touching any
 table it records which runs it applies (the runs the ledger does not hold
-yet) and then only ever reads the table versions that existed before it.
-Tables are written as version ``batch=<n>``, rejects replace only the
-batch's own part and the archive only its own runs, and the ledger,
-written last, only gains runs it lacks; a marker then closes the batch.
+yet) and then only ever reads what earlier batches changed.  It writes the
+newest row of every key it touches as ``changes/<entity>/batch=<n>``, never
+a whole table: reading a table merges the changes into the seed.  Rejects
+replace only the batch's own part and the archive only its own runs, and the
+ledger, written last, only gains runs it lacks; a marker then closes the batch.
 If anything fails, running the ingest again resumes the unfinished batch
 with the same runs and the same starting tables, so it ends exactly where
 an uninterrupted run would have, with no run lost or doubled.  Once a
@@ -29,9 +30,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from keyloom.functions import csv_fields
 from keyloom.operators.classify import accepted_rows, classify, parent_keys, parent_keys_over_time
@@ -50,13 +53,18 @@ DONE = "done"
 
 @dataclass
 class IngestResult:
-    tables: dict[str, DataFrame]
+    seeds: Mapping[str, DataFrame]
     classified: DataFrame
     rejects: DataFrame
     ledger: DataFrame
     workspace: Workspace
     batch: int
 
+    @cached_property
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables after this batch."""
+        return {n: current_table(self.workspace, n, seed, self.batch + 1) for n, seed in self.seeds.items()}
+
     def archive(self, entity: str) -> DataFrame:
         return read_archive(self.workspace.spark, self.workspace.path("archive"), get_spec(entity))
 
@@ -87,24 +95,23 @@ def _checkpoint(classified: DataFrame, path: str) -> DataFrame:
 
 def next_batch(workspace: Workspace) -> int:
     """The unfinished batch of the workspace if there is one, else a new number."""
-    spark = workspace.spark
-    planned = set(versions.markers(spark, workspace.path("batches"), PLANNED))
-    finished = set(versions.markers(spark, workspace.path("batches"), DONE))
-    unfinished = sorted(planned - finished)
-    if unfinished:
-        return unfinished[0]
-    known = planned | finished
-    return max(known) + 1 if known else 0
+    batches = workspace.path("batches")
+    planned, _ = versions.last_marker(workspace.spark, batches, PLANNED)
+    finished, _ = versions.last_marker(workspace.spark, batches, DONE)
+    return planned if planned > finished else finished + 1
 
 
 def current_table(workspace: Workspace, name: str, seed: DataFrame, batch: int) -> DataFrame:
-    """The table as it stood before ``batch``: the version written by the
-    latest earlier finished batch that wrote it, or ``seed`` if none did."""
-    finished = versions.markers(workspace.spark, workspace.path("batches"), DONE)
-    wrote = [n for n, names in finished.items() if n < batch and name in names]
-    if not wrote:
+    """The table as it stood before ``batch``: ``seed`` with the newest row
+    per key that earlier batches wrote."""
+    spec = get_spec(name)
+    path = workspace.path("changes", name)
+    seed = seed.select(*spec.stored_columns)
+    if not versions.readable(workspace.spark, path):
         return seed
-    return workspace.spark.read.parquet(versions.version_path(workspace.path("tables", name), max(wrote)))
+    stored = StructType([*spec.stored_schema.fields, StructField("batch", LongType())])
+    changes = workspace.spark.read.schema(stored).parquet(path).where(F.col("batch") < batch)
+    return upsert(seed, latest_per_key(changes, spec.key, ["batch"]).drop("batch"), spec.key)
 
 
 def ingest(
@@ -116,6 +123,7 @@ def ingest(
     parents_as_of_run: bool = True,
     batch: int | None = None,
     stage_lines: bool = False,
+    in_order: bool = False,
 ) -> IngestResult:
     """Apply ``lines`` (``run, line_no, entity, text``) of ``entities``.
 
@@ -123,14 +131,15 @@ def ingest(
     runs without a single non-blank line; ``None`` means the runs of
     ``lines``, blank lines included.  Blank lines are never classified.
     ``seeds`` maps every entity applied, and every parent of one, to its
-    rows before the workspace's first batch; later batches start from the
-    workspace's own versions.  ``batch`` names the batch (a stream passes
+    rows before the workspace's first batch; later batches add the changes
+    the workspace holds.  ``batch`` names the batch (a stream passes
     its micro-batch id); by default an unfinished batch is resumed or a new
     one started.  With ``stage_lines``, lines derived by an expensive plan
     are written to the workspace once and read back.  With
     ``parents_as_of_run`` false, facts are checked against the parent
     tables as they stood before the batch, ignoring dimension lines of the
-    same batch.  The ledger is the Parquet dataset at
+    same batch.  With ``in_order``, a run older than one an earlier batch
+    applied is an error.  The ledger is the Parquet dataset at
     ``workspace.path("ledger")`` (see ``seed_ledger``).
     """
     spark = lines.sparkSession
@@ -149,14 +158,18 @@ def ingest(
 
     # Record once which runs this batch applies; a resumed batch reuses it.
     plan_path = f"{marker}/runs"
-    if batch not in versions.markers(spark, workspace.path("batches"), PLANNED):
+    batches = workspace.path("batches")
+    if not versions.readable(spark, f"{marker}/{PLANNED}"):
         logged = bounded_broadcast(_ledger_runs(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)))
         runs.join(logged, "run", "left_anti").distinct().write.mode("overwrite").parquet(plan_path)
-        versions.write_marker(spark, workspace.path("batches"), batch, PLANNED, [])
+        versions.write_marker(spark, batches, batch, PLANNED)
     runs = spark.read.parquet(plan_path)
+    _, newest_run = versions.last_marker(spark, batches, DONE, before=batch)
+    span = runs.agg(F.min("run").alias("first"), F.max("run").alias("last")).first()
+    if in_order and newest_run and span.first and span.first < newest_run:
+        raise ValueError(f"run {span.first} arrived after run {newest_run} was applied")
     applied = bounded_broadcast(runs.select("run"))
     lines = lines.where(F.col("text") != "").join(applied, "run", "left_semi")
-    tables = {n: current_table(workspace, n, seed, batch) for n, seed in seeds.items()}
     # Dimensions have no parents: classify them first, then facts.
     dim_names = [n for n in DIMENSIONS if n in entities]
     fact_names = [n for n in entities if n not in DIMENSIONS]
@@ -166,13 +179,14 @@ def ingest(
 
     parents: dict[str, DataFrame] = {}
     for name in DIMENSIONS:
-        if name not in tables:
+        if name not in seeds or not fact_names:
             continue
+        before = current_table(workspace, name, seeds[name], batch)
         if parents_as_of_run and name in dim_names:
             added = accepted_rows(dim_lines, get_spec(name), run="run")
-            parents[name] = parent_keys_over_time(tables[name], added)
+            parents[name] = parent_keys_over_time(before, added)
         else:
-            parents[name] = parent_keys(tables[name])
+            parents[name] = parent_keys(before)
     fact_specs = [get_spec(n) for n in fact_names]
     fact_lines = classify(
         lines.where(F.col("entity").isin(fact_names)),
@@ -193,22 +207,12 @@ def ingest(
         workspace.path("rejects")
     )
 
-    results: dict[str, DataFrame] = dict(tables)
     for name in entities:
         spec = get_spec(name)
         accepted = accepted_rows(classified, spec, run="run", keep=("line_no",))
         write_archive(accepted, workspace.path("archive"), spec)
-        # The rows this batch upserts are written once: the size check of
-        # the upsert and the upsert itself then read them instead of
-        # reducing the accepted lines twice.
-        newest_path = f"{marker}/newest/{name}"
-        latest_per_key(accepted, spec.key, ["run", "line_no"]).select(*spec.stored_columns).write.mode(
-            "overwrite"
-        ).parquet(newest_path)
-        newest = spark.read.parquet(newest_path)
-        table_path = versions.version_path(workspace.path("tables", name), batch)
-        upsert(tables[name].select(*spec.stored_columns), newest, spec.key).write.mode("overwrite").parquet(table_path)
-        results[name] = spark.read.parquet(table_path)
+        newest = latest_per_key(accepted, spec.key, ["run", "line_no"]).select(*spec.stored_columns)
+        newest.write.mode("overwrite").parquet(versions.version_path(workspace.path("changes", name), batch))
 
     # The ledger is written last: a run is logged only once its data is in.
     # A resumed batch only adds the runs its first attempt did not log.
@@ -216,9 +220,9 @@ def ingest(
     # to read are listed before any is written.
     logged = bounded_broadcast(_ledger_runs(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)))
     ledger_rows(runs.join(logged, "run", "left_anti")).write.mode("append").parquet(ledger_path)
-    versions.write_marker(spark, workspace.path("batches"), batch, DONE, entities)
+    versions.write_marker(spark, batches, batch, DONE, max(filter(None, [newest_run, span.last]), default=None))
     return IngestResult(
-        tables=results,
+        seeds=seeds,
         classified=classified,
         rejects=spark.read.schema(rejects.schema).parquet(workspace.path("rejects")),
         ledger=spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path),

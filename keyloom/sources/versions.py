@@ -1,13 +1,9 @@
-"""Numbered batches of a workspace and the markers that record them.
-
-Parquet has no in-place update, and overwriting a folder that the same
-job reads fails, so a changing table is kept as numbered versions
-``<table>/batch=<n>/``.  Which versions count is decided by markers, not
-by listing table folders: a batch writes the small dataset
-``<batches>/batch=<n>/<name>`` for each step it finishes (its rows name
-what the step covered), and a version is current only if a finished
-batch wrote it.  Markers are ordinary Parquet datasets read with a glob,
-so this works on any storage and session Spark can read and write.
+"""Markers that record the numbered batches of a workspace.
+
+A batch writes the small dataset ``<batches>/batch=<n>/<name>`` for each
+step it finishes, holding one value for the batches after it.  Markers are
+ordinary Parquet datasets read with a glob, so this works on any storage and
+session Spark can read and write.
 """
 
 from __future__ import annotations
@@ -23,26 +19,25 @@ def version_path(root: str, n: int) -> str:
     return f"{root.rstrip('/')}/{PREFIX}{n}"
 
 
-def write_marker(spark: SparkSession, batches: str, n: int, name: str, values: list[str]) -> None:
-    """Record that batch ``n`` finished step ``name``, covering ``values``."""
-    rows = [(v,) for v in values] or [("",)]
-    spark.createDataFrame(rows, "value string").coalesce(1).write.mode("overwrite").parquet(
-        f"{version_path(batches, n)}/{name}"
-    )
+def write_marker(spark: SparkSession, batches: str, n: int, name: str, value: str | None = None) -> None:
+    """Record that batch ``n`` finished step ``name``, with a value to hand on."""
+    marker = spark.createDataFrame([(value,)], "value string").coalesce(1)
+    marker.write.mode("overwrite").parquet(f"{version_path(batches, n)}/{name}")
 
 
-def markers(spark: SparkSession, batches: str, name: str) -> dict[int, set[str]]:
-    """Per batch that finished step ``name``, the values it recorded."""
+def last_marker(spark: SparkSession, batches: str, name: str, before: int | None = None) -> tuple[int, str | None]:
+    """The latest batch (before batch ``before``) that finished step ``name``,
+    and its value; -1 and no value if none did."""
     try:
-        df = spark.read.parquet(f"{batches.rstrip('/')}/{PREFIX}*/{name}")
+        df = spark.read.schema("value string").parquet(f"{batches.rstrip('/')}/{PREFIX}*/{name}")
     except AnalysisException:
-        return {}
-    pattern = "/" + PREFIX + r"([0-9]+)/" + name + "/"
-    rows = df.select(F.regexp_extract(F.col("_metadata.file_path"), pattern, 1).alias("n"), "value").collect()
-    out: dict[int, set[str]] = {}
-    for r in rows:
-        out.setdefault(int(r.n), set()).add(r.value)
-    return out
+        return -1, None
+    number = F.regexp_extract(F.col("_metadata.file_path"), f"/{PREFIX}([0-9]+)/{name}/", 1).cast("bigint")
+    found = df.select(number.alias("n"), "value")
+    if before is not None:
+        found = found.where(F.col("n") < before)
+    last = found.agg(F.max(F.struct("n", "value")).alias("last")).first().last
+    return (last.n, last.value) if last else (-1, None)
 
 
 def readable(spark: SparkSession, path: str) -> bool:

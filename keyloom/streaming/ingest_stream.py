@@ -2,7 +2,9 @@
 
 Each upload arrives as one headerless CSV file under
 ``<landing>/entity=<entity>/run=<run>/``.  A Structured Streaming file
-source reads new files with a fixed text schema; every micro-batch is
+source reads new files with a fixed text schema.  Uploads land in ascending
+ranges, each of them one micro-batch, since the source itself orders files by
+their age and not by their run.  Every micro-batch is
 applied with ``keyloom.plans.ingest.ingest``, which checks each fact line
 against the dimensions as they stood when its run was applied (earlier
 micro-batches included).
@@ -10,9 +12,9 @@ micro-batches included).
 Restart safety: the stream's checkpoint records which files each
 micro-batch took, and micro-batch ``n`` is ingest batch ``n`` (see
 ``keyloom.plans.ingest``): it records its runs before touching a table,
-reads only the versions earlier micro-batches wrote and writes its own
-as ``tables/<entity>/batch=<n>``.  Replaying a micro-batch therefore
-rewrites the same versions; rejects and the archive replace their own
+reads only what earlier micro-batches changed and writes its own changes
+as ``changes/<entity>/batch=<n>``.  Replaying a micro-batch therefore
+rewrites the same changes; rejects and the archive replace their own
 runs and the ledger only gains runs it lacks.
 """
 
@@ -24,11 +26,14 @@ from pyspark.sql import functions as F
 from keyloom.functions import entity_from_path, run_from_path
 from keyloom.operators.chunks import number_lines
 from keyloom.operators.classify import classify, parent_keys
-from keyloom.plans.ingest import current_table, ingest, seed_ledger
+from keyloom.plans.ingest import current_table, ingest, next_batch, seed_ledger
 from keyloom.sources.tables import TableFolder, Workspace
-from keyloom.sources.uploads import entity_lines
+from keyloom.sources.uploads import entity_lines, known_uploads
 from keyloom.spec import ENTITIES, get_spec
 
+#: Uploads landed and applied together by default.
+UPLOADS_PER_BATCH = 100
+
 
 def land_upload_files(uploads: DataFrame, upload_lines: DataFrame, landing: str) -> None:
     """Write every upload of a known entity as one file, lines in order.
@@ -43,11 +48,9 @@ def land_upload_files(uploads: DataFrame, upload_lines: DataFrame, landing: str)
     ).text(landing)
 
 
-def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_stream(spark: SparkSession, landing: str) -> DataFrame:
     """New landed files as a stream of raw lines with their file path."""
     reader = spark.readStream.schema("value string").option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(landing).select(
         F.col("value").alias("text"),
         F.col("_metadata.file_path").alias("file_path"),
@@ -73,8 +76,8 @@ class StreamIngest:
     """The state of one streaming ingest: seed tables and workspace.
 
     Micro-batch ``n`` is ingest batch ``n`` of the workspace: it records the
-    runs it applies before touching a table and starts from the versions
-    written by earlier micro-batches, so a replayed micro-batch repeats
+    runs it applies before touching a table and starts from the tables
+    left by earlier micro-batches, so a replayed micro-batch repeats
     exactly the same work.
     """
 
@@ -87,12 +90,12 @@ class StreamIngest:
         # Blank lines stay in, so a file holding only blank lines is still
         # a run to log; the ingest drops them before classifying.
         lines = lines_of_files(raw)
-        ingest(lines, None, ENTITIES, self.seed, self.ws, parents_as_of_run=True, batch=batch_id, stage_lines=True)
+        ingest(lines, None, ENTITIES, self.seed, self.ws, parents_as_of_run=True, batch=batch_id, stage_lines=True, in_order=True)
 
-    def run(self, landing: str, max_files_per_trigger: int | None = None) -> None:
-        """Process every landed file not yet processed, then stop."""
+    def run(self, landing: str) -> None:
+        """Process every landed file not yet processed as one micro-batch, then stop."""
         query = (
-            landed_stream(self.spark, landing, max_files_per_trigger)
+            landed_stream(self.spark, landing)
             .writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", self.ws.path("checkpoint"))
             .trigger(availableNow=True)
@@ -100,9 +103,24 @@ class StreamIngest:
         )
         query.awaitTermination()
 
+    def run_in_order(self, uploads: DataFrame, upload_lines: DataFrame, uploads_per_batch: int = UPLOADS_PER_BATCH) -> None:
+        """Land ``uploads`` in ascending ranges of ``uploads_per_batch`` and
+        process each range before the next one lands."""
+        landing = self.ws.path("landing")
+        rest = known_uploads(uploads).where(F.col("upload_id").isNotNull())
+        while True:
+            ids = rest.select("upload_id").distinct().orderBy("upload_id").limit(uploads_per_batch)
+            first, last = ids.agg(F.min("upload_id"), F.max("upload_id")).first()
+            if last is None:
+                return
+            here = F.col("upload_id").between(first, last)
+            land_upload_files(rest.where(here), upload_lines.where(here), landing)
+            self.run(landing)
+            rest = rest.where(F.col("upload_id") > last)
+
     def table(self, name: str) -> DataFrame:
         """The table after every micro-batch so far."""
-        return current_table(self.ws, name, self.seed[name], 1 << 62)
+        return current_table(self.ws, name, self.seed[name], next_batch(self.ws))
 
 
 def start_stream_ingest(spark: SparkSession, root: str, workspace: Workspace | None = None) -> StreamIngest:
@@ -118,9 +136,7 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     the employee table once every file is processed."""
     t = TableFolder(spark, root)
     state = start_stream_ingest(spark, root)
-    landing = state.ws.path("landing")
-    land_upload_files(t.uploads, t.upload_lines, landing)
-    state.run(landing)
+    state.run_in_order(t.uploads, t.upload_lines)
     return state.table("hired_employees").select(*get_spec("hired_employees").stored_columns)
 
 

@@ -3,6 +3,8 @@ are made up)."""
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keyloom.plans import database, ingest
@@ -114,6 +116,37 @@ def test_stream_restart_ends_where_the_batch_ends(spark, scratch):
     assert state.spark.read.parquet(state.ws.path("ledger")).count() == 7
 
 
+@pytest.mark.parametrize("uploads_per_batch", [1, 4])
+def test_stream_applies_uploads_in_order(spark, scratch, uploads_per_batch):
+    root = backlog_tables(spark, os.path.join(scratch, "in"))
+    state = ingest_stream.start_stream_ingest(spark, root, Workspace(spark, os.path.join(scratch, "ws")))
+    t = TableFolder(spark, root)
+    state.run_in_order(t.uploads, t.upload_lines, uploads_per_batch)
+    assert ingest.next_batch(state.ws) == -(-6 // uploads_per_batch)
+    assert table(state.table("hired_employees")) == EXPECTED
+
+
+def test_stream_refuses_an_upload_older_than_those_applied(spark, scratch):
+    root = backlog_tables(spark, os.path.join(scratch, "in"))
+    state = ingest_stream.start_stream_ingest(spark, root, Workspace(spark, os.path.join(scratch, "ws")))
+    t = TableFolder(spark, root)
+    state.run_in_order(t.uploads.where("upload_id > '2025-01-02'"), t.upload_lines)
+    with pytest.raises(StreamingQueryException, match="2025-01-01-a arrived after run 2025-01-06-f"):
+        state.run_in_order(t.uploads.where("upload_id < '2025-01-02'"), t.upload_lines)
+
+
+def test_a_small_batch_writes_only_the_rows_it_changes(spark, scratch):
+    root = backlog_tables(spark, os.path.join(scratch, "in"))
+    staff = spark.range(100, 1100).selectExpr("id", "'Eve' name", "timestamp'2021-01-01' datetime", "1L department_id", "1L job_id", "'r0' run")
+    ws = Workspace(spark, os.path.join(scratch, "ws"))
+    ingest.seed_ledger(TableFolder(spark, root).runs, ws)
+    line = spark.createDataFrame([("u1", 1, "hired_employees", "100,Eva,2021-01-01T00:00:00Z,1,1")], "run string, line_no long, entity string, text string")
+    seeds = {"hired_employees": staff, "jobs": TableFolder(spark, root).jobs, "departments": TableFolder(spark, root).departments}
+    result = ingest.ingest(line, None, ["hired_employees"], seeds, ws)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(ws.path("changes")).count() == 1
+    assert result.tables["hired_employees"].where("name = 'Eve'").count() == 999
+
+
 def test_landed_chunks_end_like_the_backlog(spark, scratch):
     root = backlog_tables(spark, scratch)
     got = table(ingest.ingest_landed_chunks(spark, root))

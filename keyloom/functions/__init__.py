@@ -4,7 +4,6 @@ SQL expressions, so they run inside whole-stage code generation."""
 from keyloom.functions.csv_fields import csv_fields, field_at
 from keyloom.functions.values import (
     empty_to_null,
-    is_strict_integer,
     parse_offset_timestamp,
     strict_bigint,
     utc_date,
@@ -16,7 +15,6 @@ __all__ = [
     "csv_fields",
     "field_at",
     "empty_to_null",
-    "is_strict_integer",
     "parse_offset_timestamp",
     "strict_bigint",
     "utc_date",

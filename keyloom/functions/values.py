@@ -32,10 +32,6 @@ def strict_bigint(c: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_SHAPE), c.try_cast("bigint"))
 
 
-def is_strict_integer(c: Column | str) -> Column:
-    return strict_bigint(c).isNotNull()
-
-
 def utc_instant(wall_clock: Column | str) -> Column:
     """The instant at which UTC clocks showed ``wall_clock``, a timestamp
     without zone, whatever the session's time zone."""

@@ -12,7 +12,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyloom.functions import empty_to_null, parse_offset_timestamp, strict_bigint
 from keyloom.operators.joins import bounded_broadcast
@@ -108,8 +107,3 @@ def union_orphans(*frames: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Whole-row distinct: a row failing several checks is reported once."""
     return df.distinct()
-
-
-def raw_schema(spec: TableSpec) -> T.StructType:
-    """All-text schema of an entity's CSV fields."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in spec.field_names])

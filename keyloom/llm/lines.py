@@ -1,19 +1,14 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are normalised (case, digits, punctuation and spacing do not count) and
-equal ones become one line.  A SimHash of its word pairs cut into four blocks is
-compared by pairs of blocks: lines whose hashes differ in at most two bits
-agree in two blocks at least, so they always meet.  Lines that meet are
-linked if their word edit similarity is high enough, and of every connected
-group only the first occurrence stays.  The work is done by DataFrame
-functions alone.
+equal ones become one line.  Lines that have a run of three words in common
+meet, and are linked if their word edit similarity is high enough.  Of every
+connected group only the first occurrence stays.  The work is done by
+DataFrame functions alone.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +18,11 @@ from keyloom.llm.common import connected_components, leader_pairs, let, pairs_ac
 LEAST_WORDS = 5
 #: Signs that do not count, apart from line ends.
 SIGNS = "\t\r.,;:!?\"'`()[]{}<>|/\\_-#$%&*+=@^~\u00a0\u00a1\u00ab\u00bb\u00bf\u2013\u2014\u2018\u2019\u201c\u201d\u201e\u2026"
-#: Bits of the SimHash, and blocks they are cut into.
-BITS, BLOCKS = 60, 4
-#: Counters of 20 bits side by side in one number, and the bits they count.
-LANES = 3
-ONES = sum(1 << (20 * lane) for lane in range(LANES))
+#: Runs of words by which a line meets others; lines of up to RUNS + 2 words give all.
+RUNS = 12
+#: Lines of up to so many words also meet by their ends.
+FEW_WORDS = 8
+
 
 
 def normalised(text: Column) -> Column:
@@ -47,37 +42,26 @@ def long_lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("words.n") >= LEAST_WORDS).select("doc", "line_no", "plain", F.col("words.n").alias("words"), F.col("words.id").alias("id"))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """``(id, simhash)`` of distinct lines ``(id, plain, words)``.
+def runs_of(plain: Column) -> Column:
+    """Numbers of the runs of three words in ``plain`` by which lines meet.
 
-    A bit is set if it is set in the hashes of more than half of the pairs of
-    neighbouring words: single words are mostly the same few in any line.
-    They are counted where the line is read, three bits at a time.
+    At a similarity of 0.75 an edit touches at most every fourth word, so two
+    lines always have three neighbouring words in common, or else, up to
+    ``FEW_WORDS``, their first two and last two.  A line with more than
+    ``RUNS`` runs gives those with most letters, which other lines have least.
     """
-    rows = lines.select("id", (F.col("words") - 1).alias("pairs"), "plain", F.monotonically_increasing_id().alias("row"))
-    hashes = let(
-        words_of(F.col("plain")),
-        lambda words: F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.xxhash64(F.get(words, i), word)),
-    )
-    pairs = rows.select("id", "pairs", "row", F.explode(hashes).alias("hash"))
-    step = BITS // LANES
-    counts = [F.sum(F.shiftright("hash", k).bitwiseAND(F.lit(ONES))).alias(f"c{k}") for k in range(step)]
-    # Bits k, k + 20 and k + 40 of the hash are the lanes of counter k.
-    sums = pairs.withColumn("hash", F.shiftrightunsigned("hash", 4)).groupBy("row", "id", "pairs").agg(*counts)
-    bits = [
-        F.when(F.shiftright(f"c{k}", 20 * lane).bitwiseAND(F.lit((1 << 20) - 1)) * 2 > F.col("pairs"), F.lit(1 << (k + step * lane))).otherwise(F.lit(0))
-        for k in range(step)
-        for lane in range(LANES)
-    ]
-    return sums.select("id", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("simhash"))
-
-
-def block_pairs(hashes: DataFrame) -> DataFrame:
-    """``(bucket, id)``: a bucket for every two blocks of a SimHash."""
-    width = BITS // BLOCKS
-    block = [F.shiftright("simhash", width * k).bitwiseAND(F.lit((1 << width) - 1)) for k in range(BLOCKS)]
-    keys = [((F.lit(n) * (1 << width) + block[i]) * (1 << width) + block[j]) for n, (i, j) in enumerate(combinations(range(BLOCKS), 2))]
-    return hashes.select(F.explode(F.array(*keys)).alias("bucket"), "id")
+
+    def numbers(words: Column) -> Column:
+        def number(word: Column, i: Column) -> Column:
+            before = F.get(words, i), F.get(words, i + 1)
+            letters = F.least(F.octet_length(before[0]) + F.octet_length(before[1]) + F.octet_length(word), F.lit(63))
+            return F.shiftleft((F.lit(63) - letters).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*before, word), 7))
+
+        runs = F.slice(F.sort_array(F.array_distinct(F.transform(F.slice(words, 3, F.size(words)), number))), 1, RUNS)
+        ends = F.xxhash64(F.lit("ends"), F.slice(words, 1, 2), F.slice(words, -2, 2))
+        return F.when(F.size(words) <= FEW_WORDS, F.concat(runs, F.array(ends))).otherwise(runs)
+
+    return let(words_of(plain), numbers)
 
 
 def word_signs(plain: Column) -> Column:
@@ -104,8 +88,8 @@ def repeated_lines(docs: DataFrame, least: float = 0.75) -> DataFrame:
     lines = staged(long_lines(docs), "long-lines")
     first = F.min(F.struct("doc", "line_no")).alias("first")
     distinct = staged(lines.groupBy("id").agg(first, F.count("*").alias("rows")), "line-firsts")
-    hashes = staged(simhashes(lines).groupBy("id").agg(F.min("simhash").alias("simhash")), "line-hashes")
-    shared = shared_buckets(block_pairs(hashes))
+    runs = staged(lines.select("id", runs_of(F.col("plain")).alias("runs")).groupBy("id").agg(F.first("runs").alias("runs")), "line-runs")
+    shared = shared_buckets(runs.select(F.explode("runs").alias("bucket"), "id"))
     links = staged(similar(leader_pairs(shared), lines, least), "line-links")
     links = links.union(similar(pairs_across(shared, connected_components(links)), lines, least))
     groups = staged(connected_components(links), "line-groups")

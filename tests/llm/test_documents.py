@@ -74,6 +74,20 @@ def test_lines_stay_once(spark):
     assert found == {1: rows[0][1], 2: "ok\nsecond own text that nobody else has", 3: None, 4: "", 5: ""}
 
 
+def test_edited_lines_stay_once(spark):
+    r = random.Random(4)
+    words = ["".join(r.choices("abcdefgh", k=r.randint(2, 8))) for _ in range(900)]
+    rows = []
+    for n in [*range(5, 31), 50, 80] * 4:
+        line = sentence(r, words, n).split()
+        edited = list(line)
+        for at in r.sample(range(n), n // 4 if n < 15 else n // 8):
+            edited[at] = "new"
+        rows += [(len(rows), " ".join(line), None, None, 0, None), (len(rows) + 1, " ".join(edited), None, None, 0, None)]
+    found = {x.doc_id: x.text for x in lines.drop_repeated_lines(table(spark, rows)).collect()}
+    assert found == {i: "" if i % 2 else text for i, text, *_ in rows}
+
+
 def test_fingerprint_likeness_follows_generalised_jaccard(spark):
     r = random.Random(1)
     words = [f"w{i}" for i in range(3000)]

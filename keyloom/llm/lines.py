@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are normalised (case, digits, punctuation and spacing do not count) and
-equal ones become one line.  Lines that have a run of three words in common
+equal ones become one line; short lines must be equal as they are.  Longer lines that have a run of three words in common
 meet, and are linked if their word edit similarity is high enough.  Of every
 connected group only the first occurrence stays.  The work is done by
 DataFrame functions alone.
@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.common import connected_components, leader_pairs, let, pairs_across, shared_buckets, small, staged
 
-#: Lines with fewer words always stay.
+#: Lines with fewer words are compared as they are, without regard to similarity.
 LEAST_WORDS = 5
+#: Characters of scripts that put no spaces between words; each counts as a word
+#: when lines are compared, and as half a word of a line's length.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: White space that does not count at the ends of a line.
+BLANKS = " \t\r\f\u000b\u00a0\u3000\ufeff"
 #: Signs that do not count, apart from line ends.
 SIGNS = "\t\r.,;:!?\"'`()[]{}<>|/\\_-#$%&*+=@^~\u00a0\u00a1\u00ab\u00bb\u00bf\u2013\u2014\u2018\u2019\u201c\u201d\u201e\u2026"
 #: Runs of words by which a line meets others; lines of up to RUNS + 2 words give all.
@@ -34,12 +39,24 @@ def words_of(plain: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
-def long_lines(docs: DataFrame) -> DataFrame:
-    """One row per line of at least ``LEAST_WORDS`` words of ``docs(doc, text)``:
-    the line's number, its normalised text and a hash of its words."""
-    lines = docs.select("doc", F.posexplode(F.split(normalised(F.col("text")), "\n")).alias("line_no", "plain"))
-    rows = lines.withColumn("words", F.transform(F.array(words_of(F.col("plain"))), lambda x: F.struct(F.size(x).alias("n"), F.xxhash64(x).alias("id")))[0])
-    return rows.where(F.col("words.n") >= LEAST_WORDS).select("doc", "line_no", "plain", F.col("words.n").alias("words"), F.col("words.id").alias("id"))
+def numbered_lines(docs: DataFrame) -> DataFrame:
+    """One row per line of ``docs(doc, text)`` that is not blank: its number and
+    a hash of its words, and its normalised text if it has ``LEAST_WORDS``.
+    Shorter lines are hashed as they are: a digit or sign may be all they say."""
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("line", F.btrim("line", F.lit(BLANKS)))
+    plain = normalised(F.col("line"))
+    # Such characters take three bytes or more.
+    spaced = F.when(F.octet_length("line") >= F.length("line") + 2, F.regexp_replace(plain, UNSPACED, " $1 ")).otherwise(plain)
+
+    def row(spaced: Column) -> Column:
+        unspaced = (F.length(spaced) - F.length("line")) / 2
+        return let(
+            words_of(spaced),
+            lambda words: F.when(F.size(words) - unspaced / 2 >= LEAST_WORDS, F.struct(spaced.alias("plain"), F.xxhash64(words).alias("id"))),
+        )
+
+    rows = lines.where("line <> ''").withColumn("long", let(spaced, row))
+    return rows.select("doc", "line_no", F.col("long.plain").alias("plain"), F.coalesce("long.id", F.xxhash64("line")).alias("id"))
 
 
 def runs_of(plain: Column) -> Column:
@@ -85,13 +102,14 @@ def similar(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, least: float = 0.75) -> DataFrame:
     """``(doc, line_no)`` of every line of ``docs(doc, text)`` that is not the
     first of its group, by ``doc`` and number."""
-    lines = staged(long_lines(docs), "long-lines")
+    lines = staged(numbered_lines(docs), "lines")
     first = F.min(F.struct("doc", "line_no")).alias("first")
     distinct = staged(lines.groupBy("id").agg(first, F.count("*").alias("rows")), "line-firsts")
-    runs = staged(lines.select("id", runs_of(F.col("plain")).alias("runs")).groupBy("id").agg(F.first("runs").alias("runs")), "line-runs")
+    long = lines.where("plain is not null")
+    runs = staged(long.select("id", runs_of(F.col("plain")).alias("runs")).groupBy("id").agg(F.first("runs").alias("runs")), "line-runs")
     shared = shared_buckets(runs.select(F.explode("runs").alias("bucket"), "id"))
-    links = staged(similar(leader_pairs(shared), lines, least), "line-links")
-    links = links.union(similar(pairs_across(shared, connected_components(links)), lines, least))
+    links = staged(similar(leader_pairs(shared), long, least), "line-links")
+    links = links.union(similar(pairs_across(shared, connected_components(links)), long, least))
     groups = staged(connected_components(links), "line-groups")
 
     grouped = distinct.join(small(groups), "id").select("id", "first", "component")
@@ -107,8 +125,8 @@ def drop_repeated_lines(docs: DataFrame, least: float = 0.75) -> DataFrame:
     Needs ``doc_id`` and ``text``; adds ``lines`` and ``lines_removed``.  The
     occurrence that stays is the one in the document with the smallest id
     (then text hash), and there the first.  Lines of fewer than five words
-    stay, and so do all rows: a text may become empty, and a null text stays
-    null with no lines.  Rows that repeat an id and a text are one document
+    go only if they repeat exactly.  Blank lines stay, and so do all rows: a
+    text may become empty, and a null text stays null with no lines.  Rows that repeat an id and a text are one document
     and are treated alike.
     """
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("turn"))

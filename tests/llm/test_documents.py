@@ -71,7 +71,13 @@ def test_lines_stay_once(spark):
     rows = [(1, f"{common}\nfirst own line of several words\nok", None, None, 0, ""), (2, f"ok\n{near}\nsecond own text that nobody else has", None, None, 0, "")]
     rows += [(3, None, None, None, None, None), (4, "", None, None, 0, None), (5, f"{common}\n{common}", None, None, 0, None)]
     found = {r.doc_id: r.text for r in lines.drop_repeated_lines(table(spark, rows)).collect()}
-    assert found == {1: rows[0][1], 2: "ok\nsecond own text that nobody else has", 3: None, 4: "", 5: ""}
+    assert found == {1: rows[0][1], 2: "second own text that nobody else has", 3: None, 4: "", 5: ""}
+
+
+def test_short_and_unspaced_lines_stay_once(spark):
+    texts = ["All rights reserved.\n\nPage 1\n---", "All rights reserved. \n\nPage 2\n---", "今天的天气非常好我们一起去公园散步吧", "今天的天气非常好他们一起去公园散步吧", "第一章", "第二章"]
+    found = lines.drop_repeated_lines(table(spark, [(i, text, None, None, 0, None) for i, text in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [x.text for x in found] == [texts[0], "\nPage 2", texts[2], "", "第一章", "第二章"]
 
 
 def test_edited_lines_stay_once(spark):

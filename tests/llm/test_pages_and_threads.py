@@ -51,3 +51,19 @@ def test_replies_form_threads(spark):
     found = threads.link_replies(spark.createDataFrame(rows, "message_id long, sent long, text string")).orderBy("message_id").collect()
     assert [(r.parent_id, r.thread_id, r.position) for r in found] == [(None, 1, 0), (1, 1, 1), (2, 1, 2), (1, 1, 1), (None, 5, 0), (None, 6, 0)]
     assert [r.own_text for r in found] == [rows[0][2], "By its key.", "Thanks!", "How large?", "", "Alone."]
+
+
+def test_parent_has_most_quoted_lines(spark):
+    rows = [
+        (1, 1, "Hello all\nBest regards\nAnn"),
+        (2, 2, "Hi Bob\nMeet at noon?\nBest regards\nAnn"),
+        (3, 3, "Yes.\n> Meet at noon?\n> Best regards\n> Ann"),
+        (4, 4, "Lunch or dinner?\nTell me."),
+        (5, 5, "Yes.\nSure.\n> Lunch or dinner?"),
+        (6, 6, "Fine.\n> Yes.\n>> Lunch or dinner?"),
+        (7, 7, "Who?\n> Best regards\n> Ann"),
+        (8, 8, "Meet at noon?\nNever written before"),
+        (9, 9, "No.\n> Hi Bob\n> Best regards\n> Ann\n> Never written before"),
+    ]
+    found = threads.link_replies(spark.createDataFrame(rows, "message_id long, sent long, text string")).orderBy("message_id").collect()
+    assert [r.parent_id for r in found] == [None, None, 2, None, 4, 5, 1, None, 2]

@@ -132,6 +132,16 @@ def test_leaks_are_found_reworded_too(spark):
     assert {(x.doc_id, x.item) for x in found} == {(i, i) for i in range(4)}
 
 
+def test_short_verbatim_leaks_are_always_found(spark):
+    r = random.Random(6)
+    words = ["".join(r.choices("abcdefghij", k=5)) for _ in range(900)]
+    items = [sentence(r, words[: 20 + i], 2 + i % 7) for i in range(70)]
+    rows = [(i, f"{sentence(r, words[100:], 150 + i)} {item} {sentence(r, words[100:], 90)}", None, None, 0, None) for i, item in enumerate(items)]
+    found = decontaminate.find_leaks(table(spark, rows), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    found = {(x.doc_id, x.leak.item_id): x.leak.first_word for x in found.select("doc_id", F.explode("leaks").alias("leak")).collect()}
+    assert all(found.get((i, i)) == 150 + i for i in range(70))
+
+
 def test_languages_and_spans(spark):
     german, english = "der die und ist nicht einen werden schule ", "the and of with house there which thing "
     rows = [(i, (german, english)[i % 2] * 9, ("de", "en")[i % 2], None, 0, None) for i in range(20)]

@@ -130,8 +130,8 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     main = int(scores.sum(axis=0).argmax())
     gain = np.cumsum(scores - scores[:, main : main + 1], axis=0, dtype=float)
     lowest = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gain[:-1]]), axis=0)
-    if (gain - lowest).max(initial=0) <= penalty:
-        return np.full(len(scores), main)  # no stretch gains what one change costs
+    if (gain - lowest).max(initial=0) <= penalty / 2:
+        return np.full(len(scores), main)  # even two stretches that share one change don't gain what it costs
     best, came_from = scores[0].tolist(), []
     for row in scores[1:].tolist():
         top = max(range(len(best)), key=best.__getitem__)

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +143,11 @@ def test_short_verbatim_leaks_are_always_found(spark):
     assert all(found.get((i, i)) == 150 + i for i in range(70))
 
 
+def test_language_changes_without_a_main_one():
+    scores = np.array([[-12.0, 0.0, -30.0], [-12.0, -30.0, 0.0]])
+    assert language.best_labels(scores, 20.0).tolist() == [1, 2]
+
+
 def test_languages_and_spans(spark):
     german, english = "der die und ist nicht einen werden schule ", "the and of with house there which thing "
     rows = [(i, (german, english)[i % 2] * 9, ("de", "en")[i % 2], None, 0, None) for i in range(20)]

@@ -44,6 +44,8 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 #: Weights of the block classifier; a positive sum speaks for content.
 BIAS, IN_ARTICLE, PER_WORD, MOST_WORDS, LINKED, AROUND_WEIGHT, HEADING = -1.5, 4.0, 0.1, 40, -4.0, -60.0, 0.5
+#: Weight of a name that marks matter around the article, if none of the article is inside.
+NAMED = -12.0
 #: Cost of labelling two neighbours, or two blocks of one parent, differently.
 NEXT_BLOCK, SAME_PARENT = 0.75, 1.0
 
@@ -56,11 +58,19 @@ class Block:
     within: bool
     around: bool
     heading: bool
+    named: tuple[int, ...]
 
-    def score(self) -> float:
+    def score(self, outside: float) -> float:
+        """``outside`` is the share of the article outside the elements whose names speak against the block."""
         words = min(self.text.count(" ") + 1, MOST_WORDS)
         return (
-            BIAS + PER_WORD * words + IN_ARTICLE * self.within + LINKED * self.linked + AROUND_WEIGHT * self.around + HEADING * self.heading
+            BIAS
+            + PER_WORD * words
+            + IN_ARTICLE * self.within
+            + LINKED * self.linked
+            + AROUND_WEIGHT * self.around
+            + HEADING * self.heading
+            + NAMED * outside
         )
 
 
@@ -70,7 +80,8 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]  # tag, number, hidden, within, around
+        # tag, number, hidden, within, around, numbers of named elements
+        self.open: list[tuple[str, int, bool, bool, bool, tuple[int, ...]]] = [("", 0, False, False, False, ())]
         self.parts: list[str] = []
         self.linked = 0
         self.links = 0
@@ -84,7 +95,7 @@ class BlockParser(HTMLParser):
             inner = next((x for x in reversed(self.open) if x[0] not in INLINE), self.open[0])
             heading = re.fullmatch("h[1-6]", inner[0]) is not None
             parent = inner[1] if not (heading or inner[0] in SELF_CLOSING) else self.open[max(0, self.open.index(inner) - 1)][1]
-            self.blocks.append(Block(text, parent, self.linked / len(raw), inner[3], inner[4], heading))
+            self.blocks.append(Block(text, parent, self.linked / len(raw), inner[3], inner[4], heading, inner[5]))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -96,14 +107,16 @@ class BlockParser(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, _, hidden, within, around = self.open[-1]
+        _, _, hidden, within, around, named = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         marked = tag in AROUND or (tag == "header" and not within)
+        self.elements += 1
         if names and tag not in ("html", "body"):
-            marked |= not AROUND_WORDS.isdisjoint(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))
+            found = AROUND_WORDS.intersection(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))
+            if found - {"header"} if within else found:  # an article has a header of its own
+                named += (self.elements,)
         hidden |= tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
-        self.elements += 1
-        self.open.append((tag, self.elements, hidden, within or tag in WITHIN, around or marked))
+        self.open.append((tag, self.elements, hidden, within or tag in WITHIN, around or marked, named))
         self.links += tag == "a"
 
     def close_element(self, tag: str, keep: frozenset[str] = frozenset()) -> None:
@@ -175,6 +188,22 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
             near[b][a] += flow
 
 
+def shares_outside(blocks: list[Block]) -> list[float]:
+    """For each block the share of the article outside its named elements, the
+    largest of several.  A name on a wrapper of the article, such as
+    "has-sidebar", says little.  The article is taken to be the unlinked text
+    of the elements made for it, or of the whole page if it has none."""
+    sizes = [(1 - block.linked) * len(block.text) * (not block.around) for block in blocks]
+    if any(size for size, block in zip(sizes, blocks) if block.within):
+        sizes = [size * block.within for size, block in zip(sizes, blocks)]
+    inside: dict[int, float] = {}
+    for size, block in zip(sizes, blocks):
+        for element in block.named:
+            inside[element] = inside.get(element, 0.0) + size
+    total = sum(sizes)
+    return [max((1 - inside[element] / total if total else 1.0 for element in block.named), default=0.0) for block in blocks]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by empty lines."""
     parser = BlockParser()
@@ -189,7 +218,7 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             edges.append((last[block.parent], i, SAME_PARENT))
         last[block.parent] = i
-    kept = minimum_cut([block.score() for block in blocks], edges)
+    kept = minimum_cut([block.score(outside) for block, outside in zip(blocks, shares_outside(blocks))], edges)
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 

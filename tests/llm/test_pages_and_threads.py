@@ -28,6 +28,16 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert [r.text for r in rows][:3] == ["", "", ""]
 
 
+def test_names_of_wrappers_do_not_lose_the_article():
+    story = STORY.strip()
+    side = f'<div class="sidebar"><p>{STORY}</p></div><div id="footer"><p>About us</p></div>'
+    for name in ("content has-sidebar", "no-sidebar", "page-with-comments"):
+        article = f'<article><div class="entry-header"><h1>Headline</h1></div><p>{STORY}</p><p>{STORY}</p><div class="share">Share this</div></article>'
+        assert html_text.main_text(f'<body><div class="{name}">{article}{side}</div></body>') == f"Headline\n\n{story}\n\n{story}"
+        plain = f"<h1>Headline</h1>{f'<p>{STORY}</p>' * 8}"
+        assert html_text.main_text(f'<body><div class="{name}">{plain}{side}</div></body>') == "\n\n".join(["Headline", *[story] * 8])
+
+
 def test_minimum_cut_equals_trying_all_labels():
     scores, edges = [2.0, -0.5, -0.4, 1.0, -3.0, 0.2], [(0, 1, 0.7), (1, 2, 0.6), (2, 3, 0.7), (3, 4, 1.0), (4, 5, 0.9), (0, 3, 0.5)]
 

@@ -16,9 +16,9 @@ from keyloom.llm.common import connected_components, leader_pairs, let, pairs_ac
 
 #: Lines with fewer words are compared as they are, without regard to similarity.
 LEAST_WORDS = 5
-#: Characters of scripts that put no spaces between words; each counts as a word
+#: Characters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word
 #: when lines are compared, and as half a word of a line's length.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+UNSPACED = r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}])"
 #: White space that does not count at the ends of a line.
 BLANKS = " \t\r\f\u000b\u00a0\u3000\ufeff"
 #: Signs that do not count, apart from line ends.
@@ -96,7 +96,9 @@ def similar(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
     longest = F.greatest(F.length("a_signs"), F.length("b_signs"))
     allowed = F.floor(longest * (1 - least) + 1e-9).cast("int")
     close = F.abs(F.length("a_signs") - F.length("b_signs")) <= allowed
-    return pairs.join(a, "a").join(b, "b").where(close & (F.levenshtein("a_signs", "b_signs") <= allowed)).select("a", "b")
+    near = pairs.join(a, "a").join(b, "b").withColumn("allowed", allowed).where(close)
+    # Beyond what is allowed, the distance is -1.
+    return near.where("levenshtein(a_signs, b_signs, allowed) >= 0").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, least: float = 0.75) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import decontaminate, html_text, language, lines, mixing, quality, warc
+from keyloom.llm import bpe, decontaminate, html_text, language, lines, mixing, quality, warc
 from keyloom.llm.common import staged
 from keyloom.llm.near_copies import near_copy_groups
 from keyloom.sources.tables import Workspace, read_table
@@ -75,3 +77,18 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = decontaminate.find_leaks(docs, read_table(spark, root, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again, as counts and digests.
+
+    ``vocabulary`` is the path of the tokenizer's file, by default the one
+    with word ends in the folder that TOKENIZER_DIR names."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = bpe.encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), path)
+    return bpe.decode_ids(docs.select("doc_id", "ids"), path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.id_text(), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, decontaminate, html_text, language, lines, mixing, quality, search, warc
+from keyloom.llm import bpe, decontaminate, html_text, language, lines, mixing, phrases, quality, search, warc
 from keyloom.llm.common import staged
 from keyloom.llm.near_copies import near_copy_groups
 from keyloom.sources.tables import Workspace, read_table
@@ -97,3 +97,8 @@ def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = Non
 def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
     """The 20 documents that match each benchmark item best by its terms."""
     return search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words are bound most closely."""
+    return phrases.find_phrases(read_table(spark, root, "documents"))

@@ -32,7 +32,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TEXT_BYTES = bytes(ord("\n") if c in PIECE_ENDS else ord(" ") if c == 9 else c for c in range(256)).lower()
 
 #: Bytes of text that are sorted together, and pointers that are sorted at once.
-SORTED_BYTES = 1 << 24
+SORTED_BYTES = 1 << 22
 FEW_POINTERS = 1 << 15
 ROWS = 1 << 17
 #: Groups in which the best phrases of a language are chosen first.

@@ -62,7 +62,7 @@ def sort_suffixes(words: np.ndarray, pointers: np.ndarray, length: int) -> None:
             part[:] = part[np.lexsort([words[part + i] for i in reversed(range(depth, length))])]
             continue
         here = words[part + depth]
-        pivot = np.median(here[:: len(here) // 1001]).astype(here.dtype)
+        pivot = np.median(here[:: 1 + len(here) // 1000]).astype(here.dtype)
         smaller, greater = here < pivot, here > pivot
         low, high = start + np.count_nonzero(smaller), end - np.count_nonzero(greater)
         part[:] = np.concatenate([part[smaller], part[here == pivot], part[greater]])

@@ -15,6 +15,7 @@ SCHEMAS = {
     "departments": "id bigint, department string, run string",
     "jobs": "id bigint, job string, run string",
     "runs": "run_id string, process string, timestamp timestamp_ntz",
+    "upload_runs": "run_id string, process string, timestamp timestamp_ntz",
     "employee_backups": "id bigint, name string, datetime timestamp, department_id bigint, job_id bigint, run string, "
     "backup_id string, written_at timestamp",
 }

@@ -83,7 +83,7 @@ def ledger_rows(runs: DataFrame) -> DataFrame:
     )
 
 
-def _checkpoint(classified: DataFrame, path: str) -> DataFrame:
+def keep_classified(classified: DataFrame, path: str) -> DataFrame:
     """Write classified lines once and read them back, cutting the lineage.
 
     Only the raw text is stored, not its split fields: splitting again is
@@ -93,6 +93,40 @@ def _checkpoint(classified: DataFrame, path: str) -> DataFrame:
     return classified.sparkSession.read.parquet(path).withColumn("fields", csv_fields("text"))
 
 
+def classify_runs(lines: DataFrame, entities: Iterable[str], before: Mapping[str, DataFrame], folder: str, parents_as_of_run: bool = True) -> DataFrame:
+    """Classify the non-blank ``lines`` (``run, line_no, entity, text``) of
+    ``entities`` and keep the outcome in ``folder``.
+
+    ``before`` holds the parent tables before any of the runs.  Facts are
+    checked against these or, with ``parents_as_of_run``, as they stood when
+    the line's run was applied.
+    """
+    # Dimensions have no parents: classify them first, then facts.
+    dim_names = [n for n in DIMENSIONS if n in entities]
+    fact_names = [n for n in entities if n not in DIMENSIONS]
+    dim_lines = classify(lines.where(F.col("entity").isin(dim_names)), specs=[get_spec(n) for n in dim_names])
+    dim_lines = keep_classified(dim_lines, f"{folder}/dimensions")
+    parents: dict[str, DataFrame] = {}
+    for name, table in before.items() if fact_names else ():
+        if parents_as_of_run and name in dim_names:
+            parents[name] = parent_keys_over_time(table, accepted_rows(dim_lines, get_spec(name), run="run"))
+        else:
+            parents[name] = parent_keys(table)
+    fact_lines = classify(
+        lines.where(F.col("entity").isin(fact_names)),
+        parents,
+        specs=[get_spec(n) for n in fact_names],
+        as_of="run" if parents_as_of_run else None,
+    )
+    return dim_lines.unionByName(keep_classified(fact_lines, f"{folder}/facts"))
+
+
+def newest_rows(classified: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key, the accepted row that the runs leave in the table of ``spec``."""
+    accepted = accepted_rows(classified, spec, run="run", keep=("line_no",))
+    return latest_per_key(accepted, spec.key, ["run", "line_no"]).select(*spec.stored_columns)
+
+
 def next_batch(workspace: Workspace) -> int:
     """The unfinished batch of the workspace if there is one, else a new number."""
     batches = workspace.path("batches")
@@ -170,32 +204,8 @@ def ingest(
         raise ValueError(f"run {span.first} arrived after run {newest_run} was applied")
     applied = bounded_broadcast(runs.select("run"))
     lines = lines.where(F.col("text") != "").join(applied, "run", "left_semi")
-    # Dimensions have no parents: classify them first, then facts.
-    dim_names = [n for n in DIMENSIONS if n in entities]
-    fact_names = [n for n in entities if n not in DIMENSIONS]
-    dim_lines = classify(lines.where(F.col("entity").isin(dim_names)), specs=[get_spec(n) for n in dim_names])
-    dim_path = workspace.path("classified", f"batch={batch}", "dimensions")
-    dim_lines = _checkpoint(dim_lines, dim_path)
-
-    parents: dict[str, DataFrame] = {}
-    for name in DIMENSIONS:
-        if name not in seeds or not fact_names:
-            continue
-        before = current_table(workspace, name, seeds[name], batch)
-        if parents_as_of_run and name in dim_names:
-            added = accepted_rows(dim_lines, get_spec(name), run="run")
-            parents[name] = parent_keys_over_time(before, added)
-        else:
-            parents[name] = parent_keys(before)
-    fact_specs = [get_spec(n) for n in fact_names]
-    fact_lines = classify(
-        lines.where(F.col("entity").isin(fact_names)),
-        parents,
-        specs=fact_specs,
-        as_of="run" if parents_as_of_run else None,
-    )
-    fact_path = workspace.path("classified", f"batch={batch}", "facts")
-    classified = dim_lines.unionByName(_checkpoint(fact_lines, fact_path))
+    before = {n: current_table(workspace, n, seeds[n], batch) for n in DIMENSIONS if n in seeds}
+    classified = classify_runs(lines, entities, before, workspace.path("classified", f"batch={batch}"), parents_as_of_run)
 
     # Rejects are kept per entity and batch: a resumed batch replaces its
     # own part, and the folder count grows with batches, not with runs.
@@ -211,8 +221,7 @@ def ingest(
         spec = get_spec(name)
         accepted = accepted_rows(classified, spec, run="run", keep=("line_no",))
         write_archive(accepted, workspace.path("archive"), spec)
-        newest = latest_per_key(accepted, spec.key, ["run", "line_no"]).select(*spec.stored_columns)
-        newest.write.mode("overwrite").parquet(versions.version_path(workspace.path("changes", name), batch))
+        newest_rows(classified, spec).write.mode("overwrite").parquet(versions.version_path(workspace.path("changes", name), batch))
 
     # The ledger is written last: a run is logged only once its data is in.
     # A resumed batch only adds the runs its first attempt did not log.

@@ -185,7 +185,7 @@ def test_database_merge_is_idempotent_and_round_trips_text(spark, scratch):
     assert first == [(1, "O'Hara, \"Jo\"", 1, 1, "u1"), (2, None, None, None, "r0"), (3, "Zoë 読", 1, 1, "u1")]
     url2 = url.replace("merge", "merge2")
     t = TableFolder(spark, root)
-    database.load_database(spark, url2, t.hired_employees, t.runs)
+    database.load_database(spark, url2, {"hired_employees": t.hired_employees}, t.runs)
     batch = newest_accepted(unapplied_classification(t, ["hired_employees"]))
     jdbc.upsert_keyed(batch, url2, "hired_employees", "id")
     jdbc.upsert_keyed(batch, url2, "hired_employees", "id")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from keyloom.spec import TIMESTAMP_PATTERN, TIMESTAMP_SHAPE
 
 # An integer key: an optional minus sign and ASCII digits, leading zeros allowed.
-INTEGER_SHAPE = r"^-?[0-9]+$"
+# The text must end there: "$" would also match before a final line end.
+INTEGER_SHAPE = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

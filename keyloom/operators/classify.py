@@ -81,6 +81,7 @@ def classify(
     parents: Mapping[str, DataFrame] | None = None,
     specs: Iterable[TableSpec] | None = None,
     as_of: str | None = None,
+    partial: bool = False,
 ) -> DataFrame:
     """Add ``fields``, ``field_count``, ``outcome`` and ``failed_keys`` to ``lines``.
 
@@ -88,7 +89,8 @@ def classify(
     ``parents`` maps a parent table name to its keys as built by
     ``parent_keys`` or ``parent_keys_over_time``.  With ``as_of`` naming a
     column of ``lines``, a key only counts if it was available before the
-    line's value of that column.  ``failed_keys`` lists the failing
+    line's value of that column.  With ``partial``, foreign keys whose parents
+    are not given count as found.  ``failed_keys`` lists the failing
     foreign-key columns of an orphan, in spec order, comma-joined.
     """
     specs = list(ENTITIES.values()) if specs is None else list(specs)
@@ -99,6 +101,8 @@ def classify(
     for spec in specs:
         for fk in spec.foreign_keys:
             if fk.parent not in parents:
+                if partial:
+                    continue
                 raise ValueError(f"{spec.name}.{fk.column} needs the keys of {fk.parent!r}")
             alias = f"_fk{len(found)}"
             value = F.when(
@@ -129,7 +133,7 @@ def classify(
             for c, t in spec.columns
             if t == "bigint" and c not in spec.fk_columns
         ]
-        fk_ok = [(fk.column, F.col(found[(spec.name, fk.column)])) for fk in spec.foreign_keys]
+        fk_ok = [(fk.column, F.col(found[(spec.name, fk.column)])) for fk in spec.foreign_keys if (spec.name, fk.column) in found]
         if fk_ok:
             any_bad = F.lit(False)
             for _, ok in fk_ok:

@@ -44,6 +44,14 @@ def accepted_employee_lines(classified: DataFrame) -> DataFrame:
     return accepted_rows(classified, EMPLOYEES, keep=("upload_id", "line_no"))
 
 
+def employee_lines(spark: SparkSession, root: str, *parents: str) -> DataFrame:
+    """Classified employee lines, checked against these parent tables only, so
+    that no other is read."""
+    t = TableFolder(spark, root)
+    lines = entity_lines(t.uploads, t.upload_lines, [EMPLOYEES.name])
+    return classify(lines, {name: parent_keys(getattr(t, name)) for name in parents}, [EMPLOYEES], partial=True)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -107,8 +115,7 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def null_row_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids of employee lines of the right width with an empty field."""
-    c = classified_from_folder(spark, root, [EMPLOYEES.name])
-    nulls = c.where(F.col("outcome") == "null_field")
+    nulls = employee_lines(spark, root).where(F.col("outcome") == "null_field")
     return nulls.select(
         "upload_id",
         "line_no",
@@ -119,12 +126,12 @@ def null_row_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_job_rows(spark: SparkSession, root: str) -> DataFrame:
     """Employee rows naming an unknown job."""
-    return orphan_rows(classified_from_folder(spark, root, [EMPLOYEES.name]), EMPLOYEES, "job_id")
+    return orphan_rows(employee_lines(spark, root, "jobs"), EMPLOYEES, "job_id")
 
 
 def orphan_department_rows(spark: SparkSession, root: str) -> DataFrame:
     """Employee rows naming an unknown department."""
-    return orphan_rows(classified_from_folder(spark, root, [EMPLOYEES.name]), EMPLOYEES, "department_id")
+    return orphan_rows(employee_lines(spark, root, "departments"), EMPLOYEES, "department_id")
 
 
 def distinct_orphans(spark: SparkSession, root: str) -> DataFrame:

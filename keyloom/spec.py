@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 # The same shape as a regular expression, used to refuse text that the
 # parser would otherwise accept leniently (a lower-case z, for instance).
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}([0-9]{2})?)$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}([0-9]{2})?)\z"
 
 _TYPES = {
     "string": T.StringType(),

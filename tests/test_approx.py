@@ -5,6 +5,7 @@ import os
 import pytest
 
 from keyloom.plans import backups, validation
+from tests.builders import T0
 from tests.compare import duckdb_result
 
 
@@ -37,3 +38,11 @@ def test_upload_ids_within_five_percent(spark, data_root, folder):
     for upload_id, ids, n in exact:
         assert got[upload_id][1] == n
         assert abs(got[upload_id][0] - ids) <= 0.05 * ids
+
+
+def test_small_backups_are_counted_closely(spark, scratch):
+    rows = [(i * 31 + j, "x", None, 1, 1, "r", f"b{i}", T0) for i in range(1000) for j in range(30)]
+    schema = "id long, name string, datetime timestamp, department_id long, job_id long, run string, backup_id string, written_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/employee_backups.parquet")
+    counts = [r.approx_ids for r in backups.approx_backup_cardinality(spark, scratch).collect()]
+    assert len(counts) == 1000 and all(abs(n - 30) <= 0.9 for n in counts)

@@ -94,3 +94,22 @@ def test_reports_agree_with_classification(spark, scratch):
     summary = validation.validation_summary(spark, root).where(F.col("run") == "u1").first()
     assert summary.lines == len(EMPLOYEE_LINES)
     assert summary.accepted + summary.malformed + summary.null_field + summary.bad_timestamp + summary.bad_type + summary.orphan == summary.lines
+
+
+def test_values_that_end_in_a_line_end_are_refused(spark, scratch):
+    texts = ["1,Ann,2021-11-07T02:48:42Z,1,1\r", "2\r,Ben,2021-11-07T02:48:42Z,1,1", "3,Cy,2021-11-07T02:48:42Z\n,1,1", "4\n,Di,2021-11-07T02:48:42Z,1,1"]
+    parents = {"jobs": [(1, "Clerk", "r0")], "departments": [(1, "Sales", "r0")]}
+    root = write_tables(spark, scratch, uploads=[upload("u1", "hired_employees")], upload_lines=lines_of("u1", texts), **parents)
+    outcomes = {r.line_no: (r.outcome, r.failed_keys) for r in validation.classify_rows(spark, root).collect()}
+    assert outcomes == {1: ("orphan", "job_id"), 2: ("bad_type", None), 3: ("bad_timestamp", None), 4: ("bad_type", None)}
+
+
+def test_reports_read_only_the_parents_they_need(spark, scratch):
+    root = golden_tables(spark, scratch)
+    reads = {job: validation_reads(job(spark, root)) for job in (validation.null_row_ids, validation.orphan_job_rows, validation.orphan_department_rows)}
+    assert list(reads.values()) == [set(), {"jobs"}, {"departments"}]
+
+
+def validation_reads(df) -> set[str]:
+    plan = df._jdf.queryExecution().optimizedPlan().toString() + " ".join(df.inputFiles())
+    return {name for name in ("jobs", "departments") if f"{name}.parquet" in plan}

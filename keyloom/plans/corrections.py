@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from keyloom.functions import csv_fields, field_at, strict_bigint
-from keyloom.operators.classify import accepted_rows, classify, parent_keys
+from keyloom.functions import field_at, strict_bigint
 from keyloom.operators.joins import bounded_broadcast
-from keyloom.operators.merge import latest_per_key, upsert
+from keyloom.operators.merge import latest_per_key
 from keyloom.plans.backups import largest_run
-from keyloom.plans.ingest import IngestResult, ingest_uploads
+from keyloom.plans.ingest import IngestResult, ingest, ingest_uploads
 from keyloom.plans.validation import classified_from_folder
-from keyloom.sources.files import write_archive
 from keyloom.sources.tables import TableFolder, Workspace
 from keyloom.sources.uploads import known_uploads
 from keyloom.spec import ENTITIES, HIRED_EMPLOYEES, TableSpec
@@ -56,29 +54,15 @@ def retry_orphans(result: IngestResult, spec: TableSpec) -> tuple[DataFrame, Dat
 
     Returns the table of ``spec`` with the lines that now have their parents,
     and the lines that still wait.  A retried line keeps its run and its place
-    in source order, so it never replaces a row that a later line wrote.  It
-    also joins its run's archive, where a line is known by its number: trying
-    again after a failure doubles nothing.
+    in source order, so it never replaces a row that a later line wrote.  The
+    retry is a batch of its own in the workspace: later batches build on it,
+    and after a failure it is taken up where it stopped.
     """
-    ws, spark = result.workspace, result.workspace.spark
     waiting = result.rejects.where((F.col("entity") == spec.name) & (F.col("reason") == "orphan"))
-    parents = {fk.parent: parent_keys(result.tables[fk.parent], fk.parent_key) for fk in spec.foreign_keys}
-    checked = classify(waiting.select("entity", "run", "line_no", "text"), parents, specs=[spec])
-    checked.drop("fields", "field_count").write.mode("overwrite").parquet(ws.path("retried", "lines"))
-    checked = spark.read.parquet(ws.path("retried", "lines")).withColumn("fields", csv_fields("text"))
-    loaded = accepted_rows(checked, spec, run="run", keep=("line_no",))
-
-    runs = bounded_broadcast(loaded.select(spec.lineage_column).distinct())
-    archived = result.archive(spec.name).join(runs, spec.lineage_column, "left_semi")
-    whole = archived.unionByName(loaded).dropDuplicates([spec.lineage_column, "line_no"])
-    whole.write.mode("overwrite").parquet(ws.path("retried", "archive"))
-    write_archive(spark.read.parquet(ws.path("retried", "archive")), ws.path("archive"), spec)
-
-    ids = bounded_broadcast(loaded.select(spec.key).distinct())
-    sent = result.archive(spec.name).join(ids, spec.key, "left_semi")
-    newest = latest_per_key(sent, spec.key, [spec.lineage_column, "line_no"]).select(*spec.stored_columns)
-    table = upsert(result.tables[spec.name].select(*spec.stored_columns), newest, spec.key)
-    return table, checked.where(F.col("outcome") != "accepted").select("run", "line_no", "failed_keys", "text")
+    waiting = waiting.select("run", "line_no", "entity", "text").dropDuplicates(["run", "line_no"])
+    retried = ingest(waiting.limit(0), None, [spec.name], result.seeds, result.workspace, waiting=waiting)
+    still = retried.rejects.where(F.col("batch") == retried.batch).select("run", "line_no", "failed_keys", "text")
+    return retried.tables[spec.name].select(*spec.stored_columns), still
 
 
 def orphan_retry(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,9 @@
 """What the database jobs leave in the tables, stated as plain SQL over the
 input tables."""
 
-from keyloom.plans.ingest_sql import INGEST_BACKLOG_SQL, INGEST_DEPARTMENTS_SQL, INGEST_HIRED_EMPLOYEES_SQL, INGEST_JOBS_SQL
+from keyloom.plans.ingest_sql import INGEST_BACKLOG_SQL, INGEST_HIRED_EMPLOYEES_SQL, all_tables_sql
 
-DATABASE_INGEST_SQL = f"""
-SELECT 'hired_employees' AS entity, id, name AS label, datetime, department_id, job_id, run FROM ({INGEST_BACKLOG_SQL})
-UNION ALL
-SELECT 'departments', id, department, NULL, NULL, NULL, run FROM ({INGEST_DEPARTMENTS_SQL})
-UNION ALL
-SELECT 'jobs', id, job, NULL, NULL, NULL, run FROM ({INGEST_JOBS_SQL})"""
+DATABASE_INGEST_SQL = all_tables_sql(INGEST_BACKLOG_SQL)
 
 DATABASE_RESTORE_SQL = f"""
 WITH largest AS (SELECT run FROM hired_employees GROUP BY run ORDER BY count(*) DESC, run LIMIT 1),

@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,7 @@ from keyloom.spec import DIMENSIONS, ENTITIES, LEDGER_SCHEMA, TableSpec, get_spe
 
 PLANNED = "planned"
 DONE = "done"
+REJECTS = "run string, line_no long, reason string, failed_keys string, text string, entity string, batch int"
 
 
 @dataclass
@@ -93,13 +94,21 @@ def keep_classified(classified: DataFrame, path: str) -> DataFrame:
     return classified.sparkSession.read.parquet(path).withColumn("fields", csv_fields("text"))
 
 
-def classify_runs(lines: DataFrame, entities: Iterable[str], before: Mapping[str, DataFrame], folder: str, parents_as_of_run: bool = True) -> DataFrame:
+def classify_runs(
+    lines: DataFrame,
+    entities: Iterable[str],
+    before: Mapping[str, DataFrame],
+    folder: str,
+    parents_as_of_run: bool = True,
+    any_parents: bool = False,
+) -> DataFrame:
     """Classify the non-blank ``lines`` (``run, line_no, entity, text``) of
     ``entities`` and keep the outcome in ``folder``.
 
     ``before`` holds the parent tables before any of the runs.  Facts are
     checked against these or, with ``parents_as_of_run``, as they stood when
-    the line's run was applied.
+    the line's run was applied.  With ``any_parents``, a parent counts as well
+    if a later run among the lines adds it.
     """
     # Dimensions have no parents: classify them first, then facts.
     dim_names = [n for n in DIMENSIONS if n in entities]
@@ -108,7 +117,7 @@ def classify_runs(lines: DataFrame, entities: Iterable[str], before: Mapping[str
     dim_lines = keep_classified(dim_lines, f"{folder}/dimensions")
     parents: dict[str, DataFrame] = {}
     for name, table in before.items() if fact_names else ():
-        if parents_as_of_run and name in dim_names:
+        if (parents_as_of_run or any_parents) and name in dim_names:
             parents[name] = parent_keys_over_time(table, accepted_rows(dim_lines, get_spec(name), run="run"))
         else:
             parents[name] = parent_keys(table)
@@ -116,15 +125,16 @@ def classify_runs(lines: DataFrame, entities: Iterable[str], before: Mapping[str
         lines.where(F.col("entity").isin(fact_names)),
         parents,
         specs=[get_spec(n) for n in fact_names],
-        as_of="run" if parents_as_of_run else None,
+        as_of="run" if parents_as_of_run and not any_parents else None,
     )
     return dim_lines.unionByName(keep_classified(fact_lines, f"{folder}/facts"))
 
 
 def newest_rows(classified: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per key, the accepted row that the runs leave in the table of ``spec``."""
+    """Per key, the accepted row that the runs leave in the table of ``spec``,
+    with its ``line_no``."""
     accepted = accepted_rows(classified, spec, run="run", keep=("line_no",))
-    return latest_per_key(accepted, spec.key, ["run", "line_no"]).select(*spec.stored_columns)
+    return latest_per_key(accepted, spec.key, [spec.lineage_column, "line_no"])
 
 
 def next_batch(workspace: Workspace) -> int:
@@ -137,15 +147,40 @@ def next_batch(workspace: Workspace) -> int:
 
 def current_table(workspace: Workspace, name: str, seed: DataFrame, batch: int) -> DataFrame:
     """The table as it stood before ``batch``: ``seed`` with the newest row
-    per key that earlier batches wrote."""
+    per key that earlier batches wrote, newest by run and line and not by the
+    batch that happened to bring it."""
     spec = get_spec(name)
     path = workspace.path("changes", name)
     seed = seed.select(*spec.stored_columns)
     if not versions.readable(workspace.spark, path):
         return seed
-    stored = StructType([*spec.stored_schema.fields, StructField("batch", LongType())])
+    stored = StructType([*spec.stored_schema.fields, StructField("line_no", LongType()), StructField("batch", LongType())])
     changes = workspace.spark.read.schema(stored).parquet(path).where(F.col("batch") < batch)
-    return upsert(seed, latest_per_key(changes, spec.key, ["batch"]).drop("batch"), spec.key)
+    newest = latest_per_key(changes.drop("batch"), spec.key, [spec.lineage_column, "line_no"])
+    return upsert(seed, newest.select(*spec.stored_columns), spec.key)
+
+
+def read_rejects(workspace: Workspace) -> DataFrame:
+    """Rejected lines with the batch that rejected them."""
+    return workspace.spark.read.schema(REJECTS).parquet(workspace.path("rejects"))
+
+
+def waiting_lines(workspace: Workspace, batch: int) -> DataFrame:
+    """The lines that still lacked a parent after the batch before ``batch``."""
+    if batch == 0:
+        return workspace.spark.createDataFrame([], "run string, line_no long, entity string, text string")
+    waiting = read_rejects(workspace).where((F.col("batch") == batch - 1) & (F.col("reason") == "orphan"))
+    return waiting.select("run", "line_no", "entity", "text")
+
+
+def join_archive(late: DataFrame, workspace: Workspace, spec: TableSpec, batch: int) -> None:
+    """Add accepted lines to the archive of runs applied earlier.  A line is
+    known by its run and number, so doing it again doubles nothing."""
+    runs = bounded_broadcast(late.select(spec.lineage_column).distinct())
+    archived = read_archive(workspace.spark, workspace.path("archive"), spec).join(runs, spec.lineage_column, "left_semi")
+    path = workspace.path("joined", f"batch={batch}", spec.name)
+    archived.unionByName(late).dropDuplicates([spec.lineage_column, "line_no"]).write.mode("overwrite").parquet(path)
+    write_archive(workspace.spark.read.parquet(path), workspace.path("archive"), spec)
 
 
 def ingest(
@@ -158,6 +193,7 @@ def ingest(
     batch: int | None = None,
     stage_lines: bool = False,
     in_order: bool = False,
+    waiting: DataFrame | None = None,
 ) -> IngestResult:
     """Apply ``lines`` (``run, line_no, entity, text``) of ``entities``.
 
@@ -173,7 +209,13 @@ def ingest(
     ``parents_as_of_run`` false, facts are checked against the parent
     tables as they stood before the batch, ignoring dimension lines of the
     same batch.  With ``in_order``, a run older than one an earlier batch
-    applied is an error.  The ledger is the Parquet dataset at
+    applied is an error.
+
+    ``waiting`` holds lines of earlier runs that lacked a parent.  They are
+    tried again, keep their run and place in source order, and join their
+    run's archive once accepted; those that still lack one are rejected again
+    by this batch.  Facts then only need parents that are known after the
+    batch, whatever their run.  The ledger is the Parquet dataset at
     ``workspace.path("ledger")`` (see ``seed_ledger``).
     """
     spark = lines.sparkSession
@@ -204,8 +246,11 @@ def ingest(
         raise ValueError(f"run {span.first} arrived after run {newest_run} was applied")
     applied = bounded_broadcast(runs.select("run"))
     lines = lines.where(F.col("text") != "").join(applied, "run", "left_semi")
+    if waiting is not None:
+        lines = lines.unionByName(waiting)
     before = {n: current_table(workspace, n, seeds[n], batch) for n in DIMENSIONS if n in seeds}
-    classified = classify_runs(lines, entities, before, workspace.path("classified", f"batch={batch}"), parents_as_of_run)
+    classified_path = workspace.path("classified", f"batch={batch}")
+    classified = classify_runs(lines, entities, before, classified_path, parents_as_of_run, any_parents=waiting is not None)
 
     # Rejects are kept per entity and batch: a resumed batch replaces its
     # own part, and the folder count grows with batches, not with runs.
@@ -220,7 +265,11 @@ def ingest(
     for name in entities:
         spec = get_spec(name)
         accepted = accepted_rows(classified, spec, run="run", keep=("line_no",))
-        write_archive(accepted, workspace.path("archive"), spec)
+        if waiting is None:
+            write_archive(accepted, workspace.path("archive"), spec)
+        else:
+            write_archive(accepted.join(applied, "run", "left_semi"), workspace.path("archive"), spec)
+            join_archive(accepted.join(applied, "run", "left_anti"), workspace, spec, batch)
         newest_rows(classified, spec).write.mode("overwrite").parquet(versions.version_path(workspace.path("changes", name), batch))
 
     # The ledger is written last: a run is logged only once its data is in.
@@ -233,13 +282,25 @@ def ingest(
     return IngestResult(
         seeds=seeds,
         classified=classified,
-        rejects=spark.read.schema(rejects.schema).parquet(workspace.path("rejects")),
+        rejects=read_rejects(workspace),
         ledger=spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path),
         workspace=workspace,
         batch=batch,
     )
 
 
+def entity_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Keyed tables, by entity, in one: ``label`` is the text column of each,
+    and what departments and jobs lack is null."""
+    facts = get_spec("hired_employees").columns[2:]
+    parts = []
+    for name, table in tables.items():
+        label = get_spec(name).label_column or "name"
+        rest = [F.col(c) if c in table.columns else F.lit(None).cast(kind).alias(c) for c, kind in facts]
+        parts.append(table.select(F.lit(name).alias("entity"), "id", F.col(label).alias("label"), *rest, "run"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def seed_ledger(ledger: DataFrame, workspace: Workspace) -> None:
     """Start the workspace's ledger as a copy of ``ledger``, unless it already
     has one: runs are only ever appended to that."""

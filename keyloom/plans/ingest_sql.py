@@ -27,6 +27,18 @@ SELECT id, department, run FROM departments WHERE id NOT IN (SELECT id FROM newe
 UNION ALL
 SELECT id, label AS department, run FROM newest_dims WHERE entity = 'departments'"""
 
+
+
+def all_tables_sql(employees: str) -> str:
+    """The three keyed tables in one, with these ``employees``."""
+    return f"""
+SELECT 'hired_employees' AS entity, id, name AS label, datetime, department_id, job_id, run FROM ({employees})
+UNION ALL
+SELECT 'departments', id, department, NULL, NULL, NULL, run FROM ({INGEST_DEPARTMENTS_SQL})
+UNION ALL
+SELECT 'jobs', id, job, NULL, NULL, NULL, run FROM ({INGEST_JOBS_SQL})"""
+
+
 # All uploads in arrival order, facts checked against the dimensions as
 # they stood when their upload was applied.
 INGEST_BACKLOG_SQL = CLASSIFIED_AS_OF_UPLOAD_SQL + UPSERT_EMPLOYEES

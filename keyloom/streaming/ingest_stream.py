@@ -2,9 +2,9 @@
 
 Each upload arrives as one headerless CSV file under
 ``<landing>/entity=<entity>/run=<run>/``.  A Structured Streaming file
-source reads new files with a fixed text schema.  Uploads land in ascending
-ranges, each of them one micro-batch, since the source itself orders files by
-their age and not by their run.  Every micro-batch is
+source reads new files with a fixed text schema.  Unless late uploads
+are allowed, uploads land in ascending ranges, each of them one micro-batch,
+since the source itself orders files by their age and not by their run.  Every micro-batch is
 applied with ``keyloom.plans.ingest.ingest``, which checks each fact line
 against the dimensions as they stood when its run was applied (earlier
 micro-batches included).
@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from keyloom.functions import entity_from_path, run_from_path
 from keyloom.operators.chunks import number_lines
 from keyloom.operators.classify import classify, parent_keys
-from keyloom.plans.ingest import current_table, ingest, next_batch, seed_ledger
+from keyloom.plans.ingest import current_table, entity_rows, ingest, next_batch, seed_ledger, waiting_lines
 from keyloom.sources.tables import TableFolder, Workspace
 from keyloom.sources.uploads import entity_lines, known_uploads
 from keyloom.spec import ENTITIES, get_spec
 
-#: Uploads landed and applied together by default.
-UPLOADS_PER_BATCH = 100
+#: Lines landed and applied together, about, when uploads are applied in order.
+LINES_PER_BATCH = 1_000_000
+#: Parts in which ``stream_late_uploads`` lets the uploads arrive.
+ARRIVALS = 3
 
 
 def land_upload_files(uploads: DataFrame, upload_lines: DataFrame, landing: str) -> None:
@@ -79,18 +81,25 @@ class StreamIngest:
     runs it applies before touching a table and starts from the tables
     left by earlier micro-batches, so a replayed micro-batch repeats
     exactly the same work.
+
+    By default, uploads must arrive in order.  With ``late_uploads`` they may
+    arrive in any: a row is only replaced by lines of later uploads, and
+    employees wait for their department and job, over restarts too.
     """
 
-    def __init__(self, spark: SparkSession, seed: dict[str, DataFrame], workspace: Workspace):
+    def __init__(self, spark: SparkSession, seed: dict[str, DataFrame], workspace: Workspace, late_uploads: bool = False):
         self.spark = spark
         self.seed = seed
         self.ws = workspace
+        self.late_uploads = late_uploads
 
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
         # Blank lines stay in, so a file holding only blank lines is still
         # a run to log; the ingest drops them before classifying.
         lines = lines_of_files(raw)
-        ingest(lines, None, ENTITIES, self.seed, self.ws, parents_as_of_run=True, batch=batch_id, stage_lines=True, in_order=True)
+        waiting = waiting_lines(self.ws, batch_id) if self.late_uploads else None
+        in_order = not self.late_uploads
+        ingest(lines, None, ENTITIES, self.seed, self.ws, batch=batch_id, stage_lines=True, in_order=in_order, waiting=waiting)
 
     def run(self, landing: str) -> None:
         """Process every landed file not yet processed as one micro-batch, then stop."""
@@ -103,32 +112,42 @@ class StreamIngest:
         )
         query.awaitTermination()
 
-    def run_in_order(self, uploads: DataFrame, upload_lines: DataFrame, uploads_per_batch: int = UPLOADS_PER_BATCH) -> None:
-        """Land ``uploads`` in ascending ranges of ``uploads_per_batch`` and
-        process each range before the next one lands."""
+    def run_in_order(
+        self, uploads: DataFrame, upload_lines: DataFrame, uploads_per_batch: int | None = None, newest_first: bool = False
+    ) -> None:
+        """Land ``uploads`` in ascending (or descending) ranges and process each
+        range before the next one lands.  By default, ranges hold so many
+        uploads that the average one has ``LINES_PER_BATCH`` lines."""
         landing = self.ws.path("landing")
         rest = known_uploads(uploads).where(F.col("upload_id").isNotNull())
+        if uploads_per_batch is None:
+            uploads_per_batch = max(1, uploads.count() * LINES_PER_BATCH // max(1, upload_lines.count()))
+        order = F.desc("upload_id") if newest_first else F.asc("upload_id")
         while True:
-            ids = rest.select("upload_id").distinct().orderBy("upload_id").limit(uploads_per_batch)
+            ids = rest.select("upload_id").distinct().orderBy(order).limit(uploads_per_batch)
             first, last = ids.agg(F.min("upload_id"), F.max("upload_id")).first()
             if last is None:
                 return
             here = F.col("upload_id").between(first, last)
             land_upload_files(rest.where(here), upload_lines.where(here), landing)
             self.run(landing)
-            rest = rest.where(F.col("upload_id") > last)
+            rest = rest.where(F.col("upload_id") < first if newest_first else F.col("upload_id") > last)
+
+    def waiting(self) -> DataFrame:
+        """Lines that still lack a department or job."""
+        return waiting_lines(self.ws, next_batch(self.ws))
 
     def table(self, name: str) -> DataFrame:
         """The table after every micro-batch so far."""
         return current_table(self.ws, name, self.seed[name], next_batch(self.ws))
 
 
-def start_stream_ingest(spark: SparkSession, root: str, workspace: Workspace | None = None) -> StreamIngest:
+def start_stream_ingest(spark: SparkSession, root: str, workspace: Workspace | None = None, late_uploads: bool = False) -> StreamIngest:
     """A streaming ingest seeded with the tables and ledger under ``root``."""
     t = TableFolder(spark, root)
     ws = workspace or Workspace.fresh(spark, "stream")
     seed_ledger(t.runs, ws)
-    return StreamIngest(spark, {n: getattr(t, n) for n in ENTITIES}, ws)
+    return StreamIngest(spark, {n: getattr(t, n) for n in ENTITIES}, ws, late_uploads)
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -140,6 +159,15 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return state.table("hired_employees").select(*get_spec("hired_employees").stored_columns)
 
 
+def stream_late_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Let the newest uploads arrive first, ingest them as a stream that
+    restarts in between, and return all three tables."""
+    t = TableFolder(spark, root)
+    state = start_stream_ingest(spark, root, late_uploads=True)
+    state.run_in_order(t.uploads, t.upload_lines, t.uploads.count() // ARRIVALS + 1, newest_first=True)
+    return entity_rows({name: state.table(name) for name in ENTITIES})
+
+
 # ------------------------------------------------------ running summary
 
 

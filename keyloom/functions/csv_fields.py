@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # or else everything up to the next comma.  The lookbehind anchors each
 # field at the start of the line or just after a separator; possessive
 # quantifiers keep long names from exhausting the regex stack.
-FIELD_REGEX = r'(?<=^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+FIELD_REGEX = r'(?<=^|,)("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
 def _unquote(x: Column) -> Column:

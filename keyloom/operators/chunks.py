@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.joins import bounded_broadcast
@@ -50,6 +50,21 @@ def number_lines(
     )
 
 
+def running_sum(
+    rows: DataFrame, value: Column, name: str, group: str, order: str, bucket_size: int = DEFAULT_BUCKET_LINES
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of ``group`` up to this
+    one by ``order``, which numbers them.  Like line numbers, it is summed
+    inside ranges of ``order`` first."""
+    rows = rows.withColumn("_value", value).withColumn("_bucket", F.expr(f"`{order}` div {int(bucket_size)}"))
+    sums = rows.groupBy(group, "_bucket").agg(F.sum("_value").alias("_sum"))
+    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(group, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.withColumn("_local", F.sum("_value").over(local)).join(bounded_broadcast(offsets), [group, "_bucket"])
+    return summed.withColumn(name, F.col("_offset") + F.col("_local")).drop("_value", "_bucket", "_offset", "_local")
+
+
 def assign_chunks(numbered: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Add ``chunk``: line ``k`` goes to chunk ``(k - 1) div n + 1``, so every
     line lands in exactly one chunk and only the last may be short."""

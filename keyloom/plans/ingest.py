@@ -41,6 +41,7 @@ from keyloom.operators.classify import accepted_rows, classify, parent_keys, par
 from keyloom.operators.joins import bounded_broadcast
 from keyloom.operators.merge import latest_per_key, upsert
 from keyloom.sources import versions
+from keyloom.sources.bodies import read_upload_records
 from keyloom.sources.files import read_archive, read_landed_lines, write_archive
 from keyloom.sources.tables import TableFolder, Workspace
 from keyloom.plans.uploads import chunked_lines, land
@@ -334,6 +335,13 @@ def ingest_uploads(
     return ingest(lines, runs, names, tables, ws, parents_as_of_run)
 
 
+def ingest_bodies(spark: SparkSession, folder: str, entity: str, tables: Mapping[str, DataFrame], workspace: Workspace) -> IngestResult:
+    """Ingest upload bodies of ``entity``, one file per upload, by CSV record
+    instead of by line, so that quoted values keep their line ends."""
+    records = read_upload_records(spark, folder).select(F.col("upload_id").alias("run"), "line_no", F.lit(entity).alias("entity"), "text")
+    return ingest(records, None, [entity], tables, workspace, parents_as_of_run=False, stage_lines=True)
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -133,8 +133,9 @@ def write_archive(rows: DataFrame, root: str, spec: TableSpec) -> None:
 
 
 def read_archive(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """Archived rows of ``spec``, with ``line_no`` and ``run``."""
-    return spark.read.schema(archive_schema(spec)).options(**CSV_OPTIONS).csv(f"{root}/{spec.name}")
+    """Archived rows of ``spec``, with ``line_no`` and ``run``.  Values may hold
+    line ends, so a file is read by one task; ``write_archive`` keeps files small."""
+    return spark.read.schema(archive_schema(spec)).options(**CSV_OPTIONS, multiLine=True).csv(f"{root}/{spec.name}")
 
 
 # ------------------------------------------------------------ backup store

@@ -82,11 +82,13 @@ def leader_pairs(shared: DataFrame) -> DataFrame:
     return shared.where("lead <> id").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
 
 
-def pairs_across(shared: DataFrame, components: DataFrame) -> DataFrame:
+def pairs_across(shared: DataFrame, components: DataFrame, may_match: Callable[[Column, Column], Column]) -> DataFrame:
     """Pairs ``(a, b)`` of ids that share a bucket but lie in different
-    ``components(id, component)``; an id without one is its own."""
-    labelled = shared.select("bucket", "id").join(small(components), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    ``components(id, component)``; an id without one is its own.  Only pairs
+    whose columns ``seen`` pass ``may_match`` leave the join."""
+    labelled = shared.select("bucket", "id", "seen").join(small(components), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = staged(labelled.join(small(staged(mixed.select("bucket"), "mixed-buckets")), "bucket"), "mixed-members")
-    others = rows.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-    return rows.join(others, "bucket").where("component < other").select(F.col("id").alias("a"), "b").distinct()
+    others = rows.select(F.col("bucket").alias("same"), F.col("id").alias("b"), F.col("component").alias("other"), F.col("seen").alias("other_seen"))
+    meet = (F.col("bucket") == F.col("same")) & (F.col("component") < F.col("other")) & may_match(F.col("seen"), F.col("other_seen"))
+    return rows.join(others, meet).select(F.col("id").alias("a"), "b").distinct()

@@ -9,6 +9,8 @@ DataFrame functions alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ RUNS = 12
 FEW_WORDS = 8
 
 
-
 def normalised(text: Column) -> Column:
     """``text`` in lower case, digits as 0 and signs as spaces."""
     return F.translate(F.lower(text), SIGNS + "123456789", " " * len(SIGNS) + "0" * 9)
@@ -81,9 +82,38 @@ def runs_of(plain: Column) -> Column:
     return let(words_of(plain), numbers)
 
 
+def word_bits(plain: Column) -> Column:
+    """The number of words in ``plain`` and, in two sets of 64 bits, a bit for
+    each of them by its hash."""
+
+    def bits(hashes: Column, half: int) -> Column:
+        mine = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(1)) == half)
+        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda total, h: total.bitwiseOR(bit(h)))
+
+    hashes = F.transform(words_of(plain), lambda w: F.xxhash64(w))
+    return let(hashes, lambda h: F.struct(F.size(h).alias("words"), bits(h, 0).alias("low"), bits(h, 1).alias("high")))
+
+
+def may_be_similar(least: float) -> Callable[[Column, Column], Column]:
+    """Whether two lines can be similar, by their ``word_bits``.  A word that
+    the other line lacks takes an edit, and so does every bit that it lacks:
+    no similar pair is lost."""
+
+    def check(a: Column, b: Column) -> Column:
+        allowed = F.greatest(a.words, b.words) * (1 - least) + 1e-9
+        lacking = [F.bit_count(x.low.bitwiseAND(F.bitwise_not(y.low))) + F.bit_count(x.high.bitwiseAND(F.bitwise_not(y.high))) for x, y in ((a, b), (b, a))]
+        return (F.abs(a.words - b.words) <= allowed) & (lacking[0] <= allowed) & (lacking[1] <= allowed)
+
+    return check
+
+
 def word_signs(plain: Column) -> Column:
-    """A sign per word, so that an edit distance counts whole words."""
-    return F.array_join(F.transform(words_of(plain), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
+    """A sign per word, so that an edit distance counts whole words.  Signs are
+    the UTF-16 characters below the surrogates: too many for unlike words to
+    share one by chance."""
+    codes = F.transform(words_of(plain), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD7FF)) + 1), 4, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def similar(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
@@ -108,10 +138,11 @@ def repeated_lines(docs: DataFrame, least: float = 0.75) -> DataFrame:
     first = F.min(F.struct("doc", "line_no")).alias("first")
     distinct = staged(lines.groupBy("id").agg(first, F.count("*").alias("rows")), "line-firsts")
     long = lines.where("plain is not null")
-    runs = staged(long.select("id", runs_of(F.col("plain")).alias("runs")).groupBy("id").agg(F.first("runs").alias("runs")), "line-runs")
-    shared = shared_buckets(runs.select(F.explode("runs").alias("bucket"), "id"))
+    runs = long.select("id", F.struct(runs_of(F.col("plain")).alias("runs"), word_bits(F.col("plain")).alias("seen")).alias("line"))
+    runs = staged(runs.groupBy("id").agg(F.first("line").alias("line")).select("id", "line.*"), "line-runs")
+    shared = shared_buckets(runs.select(F.explode("runs").alias("bucket"), "id", "seen"))
     links = staged(similar(leader_pairs(shared), long, least), "line-links")
-    links = links.union(similar(pairs_across(shared, connected_components(links)), long, least))
+    links = links.union(similar(pairs_across(shared, connected_components(links), may_be_similar(least)), long, least))
     groups = staged(connected_components(links), "line-groups")
 
     grouped = distinct.join(small(groups), "id").select("id", "first", "component")

@@ -11,14 +11,17 @@ and neighbours least.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A tag that the page breaks off in; it is no text.
+UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 #: Elements that do not end a text block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -46,6 +49,10 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 BIAS, IN_ARTICLE, PER_WORD, MOST_WORDS, LINKED, AROUND_WEIGHT, HEADING = -1.5, 4.0, 0.1, 40, -4.0, -60.0, 0.5
 #: Weight of a name that marks matter around the article, if none of the article is inside.
 NAMED = -12.0
+#: Weight of links inside an element made for the article, where they are often part of it.
+LINKED_WITHIN = -2.0
+#: Capacity below which an edge counts as full.
+LEAST_ROOM = 1e-9
 #: Cost of labelling two neighbours, or two blocks of one parent, differently.
 NEXT_BLOCK, SAME_PARENT = 0.75, 1.0
 
@@ -58,16 +65,17 @@ class Block:
     within: bool
     around: bool
     heading: bool
-    named: tuple[int, ...]
+    named: int
 
-    def score(self, outside: float) -> float:
-        """``outside`` is the share of the article outside the elements whose names speak against the block."""
+    def score(self, outside: float, linked: float) -> float:
+        """``outside`` is the share of the article outside the element whose name speaks against the block, ``linked``
+        the weight of links."""
         words = min(self.text.count(" ") + 1, MOST_WORDS)
         return (
             BIAS
             + PER_WORD * words
             + IN_ARTICLE * self.within
-            + LINKED * self.linked
+            + linked * self.linked
             + AROUND_WEIGHT * self.around
             + HEADING * self.heading
             + NAMED * outside
@@ -80,11 +88,13 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # tag, number, hidden, within, around, numbers of named elements
-        self.open: list[tuple[str, int, bool, bool, bool, tuple[int, ...]]] = [("", 0, False, False, False, ())]
+        # tag, number, hidden, within, around, number of the innermost named element
+        self.open: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, False, False, False, 0)]
+        self.tags: Counter[str] = Counter()
+        #: For each named element the named one around it, or 0.
+        self.outer: dict[int, int] = {}
         self.parts: list[str] = []
         self.linked = 0
-        self.links = 0
         self.elements = 0
 
     def end_block(self) -> None:
@@ -92,9 +102,10 @@ class BlockParser(HTMLParser):
             return
         raw = "".join(self.parts)
         if text := " ".join(raw.split()):
-            inner = next((x for x in reversed(self.open) if x[0] not in INLINE), self.open[0])
+            at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] not in INLINE), 0)
+            inner = self.open[at]
             heading = re.fullmatch("h[1-6]", inner[0]) is not None
-            parent = inner[1] if not (heading or inner[0] in SELF_CLOSING) else self.open[max(0, self.open.index(inner) - 1)][1]
+            parent = inner[1] if not (heading or inner[0] in SELF_CLOSING) else self.open[max(0, at - 1)][1]
             self.blocks.append(Block(text, parent, self.linked / len(raw), inner[3], inner[4], heading, inner[5]))
         self.parts, self.linked = [], 0
 
@@ -114,15 +125,17 @@ class BlockParser(HTMLParser):
         if names and tag not in ("html", "body"):
             found = AROUND_WORDS.intersection(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))
             if found - {"header"} if within else found:  # an article has a header of its own
-                named += (self.elements,)
+                self.outer[self.elements], named = named, self.elements
         hidden |= tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
         self.open.append((tag, self.elements, hidden, within or tag in WITHIN, around or marked, named))
-        self.links += tag == "a"
+        self.tags[tag] += 1
 
     def close_element(self, tag: str, keep: frozenset[str] = frozenset()) -> None:
+        if not self.tags[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
-                self.links -= sum(x[0] == "a" for x in self.open[at:])
+                self.tags.subtract(x[0] for x in self.open[at:])
                 del self.open[at:]
                 return
             if self.open[at][0] in keep:
@@ -136,7 +149,7 @@ class BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.parts.append(data)
-            self.linked += len(data) if self.links else 0
+            self.linked += len(data) if self.tags["a"] else 0
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -167,50 +180,66 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
         if known is None:
             near[source][node], near[node][source] = max(scores[node], 0.0), 0.0
             near[node][sink], near[sink][node] = max(-scores[node], 0.0), 0.0
-    while True:  # augment along shortest paths
-        came = {source: source}
-        queue = deque([source])
-        while queue and sink not in came:
+    while True:  # block all shortest paths at once
+        level, queue = {source: 0}, deque([source])
+        while queue:
             node = queue.popleft()
             for other, room in near[node].items():
-                if room > 1e-9 and other not in came:
-                    came[other] = node
+                if room > LEAST_ROOM and other not in level:
+                    level[other] = level[node] + 1
                     queue.append(other)
-        if sink not in came:
-            return [node in came if known is None else known for node, known in enumerate(side)]
-        path, node = [], sink
-        while node != source:
-            path.append((came[node], node))
-            node = came[node]
-        flow = min(near[a][b] for a, b in path)
-        for a, b in path:
-            near[a][b] -= flow
-            near[b][a] += flow
-
-
-def shares_outside(blocks: list[Block]) -> list[float]:
-    """For each block the share of the article outside its named elements, the
-    largest of several.  A name on a wrapper of the article, such as
-    "has-sidebar", says little.  The article is taken to be the unlinked text
-    of the elements made for it, or of the whole page if it has none."""
-    sizes = [(1 - block.linked) * len(block.text) * (not block.around) for block in blocks]
-    if any(size for size, block in zip(sizes, blocks) if block.within):
-        sizes = [size * block.within for size, block in zip(sizes, blocks)]
-    inside: dict[int, float] = {}
-    for size, block in zip(sizes, blocks):
-        for element in block.named:
-            inside[element] = inside.get(element, 0.0) + size
-    total = sum(sizes)
-    return [max((1 - inside[element] / total if total else 1.0 for element in block.named), default=0.0) for block in blocks]
+        if sink not in level:
+            return [node in level if known is None else known for node, known in enumerate(side)]
+        ways = {node: [x for x in near[node] if level.get(x) == level[node] + 1] for node in level}
+        path = [source]
+        while path:
+            node = path[-1]
+            if node == sink:
+                flow = min(near[a][b] for a, b in pairwise(path))
+                for a, b in pairwise(path):
+                    near[a][b] -= flow
+                    near[b][a] += flow
+                del path[next(i for i, (a, b) in enumerate(pairwise(path), 1) if near[a][b] <= LEAST_ROOM) :]
+            elif not ways[node]:
+                path.pop()
+                if path:
+                    ways[path[-1]].pop()
+            elif near[node][ways[node][-1]] > LEAST_ROOM:
+                path.append(ways[node][-1])
+            else:
+                ways[node].pop()
+
+
+def shares_outside(blocks: list[Block], outer: dict[int, int]) -> list[float]:
+    """For each block the share of the article's unlinked text outside the
+    innermost named element that holds the block.  A name on a wrapper of the
+    article, such as "has-sidebar", says little.  ``outer`` gives the named
+    element around each one."""
+    inside = dict.fromkeys(outer, 0.0)
+    total = 0.0
+    for block in blocks:
+        size = (1 - block.linked) * len(block.text) * (block.within and not block.around)
+        total += size
+        if block.named:
+            inside[block.named] += size
+    for element in reversed(outer):  # inner elements come after outer ones
+        if outer[element]:
+            inside[outer[element]] += inside[element]
+    return [(1 - inside[block.named] / total if total else 1.0) if block.named else 0.0 for block in blocks]
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page: its blocks joined by empty lines."""
+    """The article of a page: its blocks joined by empty lines.  On a page
+    without an element made for the article, every block may be part of it."""
     parser = BlockParser()
-    parser.feed(html or "")
+    parser.feed(UNFINISHED_TAG.sub("", html or ""))
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks, linked = parser.blocks, LINKED_WITHIN
+    if not any(block.within and not block.around and block.linked < 1 for block in blocks):
+        linked = LINKED
+        for block in blocks:
+            block.within = True
     edges, last = [], {}
     for i, block in enumerate(blocks):
         if i:
@@ -218,13 +247,14 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             edges.append((last[block.parent], i, SAME_PARENT))
         last[block.parent] = i
-    kept = minimum_cut([block.score(outside) for block, outside in zip(blocks, shares_outside(blocks))], edges)
-    return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
+    scores = [block.score(outside, linked if block.within else LINKED) for block, outside in zip(blocks, shares_outside(blocks, parser.outer))]
+    return "\n\n".join(block.text for block, keep in zip(blocks, minimum_cut(scores, edges)) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of ``html``.  A null or empty
-    page, and one without an article, gives an empty text."""
+    page, and one without an article, gives an empty text.  A column ``text``
+    is replaced; a table without rows gives none."""
 
     @F.pandas_udf("string")
     def extract(html: pd.Series) -> pd.Series:

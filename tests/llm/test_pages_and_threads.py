@@ -1,5 +1,8 @@
 """Pages, archives and threads.  All pages and messages are made up for the tests."""
 
+import random
+import time
+
 from pyspark.sql import functions as F
 
 from keyloom.llm import html_text, threads, warc
@@ -25,7 +28,7 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     story = STORY.strip()
     assert html_text.main_text(page) == "\n\n".join(["Head & line", story, "Short.", "One point", story])
     rows = html_text.extract_main_text(spark.createDataFrame([(None,), ("",), ("<p",), ("plain",)], "html string")).collect()
-    assert [r.text for r in rows][:3] == ["", "", ""]
+    assert [r.text for r in rows] == ["", "", "", "plain"]
 
 
 def test_names_of_wrappers_do_not_lose_the_article():
@@ -38,6 +41,26 @@ def test_names_of_wrappers_do_not_lose_the_article():
         assert html_text.main_text(f'<body><div class="{name}">{plain}{side}</div></body>') == "\n\n".join(["Headline", *[story] * 8])
 
 
+def test_short_and_linked_parts_of_an_article_stay():
+    short = "<h1>Title</h1><p>The council voted on Monday.</p><p>Work starts in May.</p>"
+    menu = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/about">About us</a></ul>'
+    text = "Title\n\nThe council voted on Monday.\n\nWork starts in May."
+    assert html_text.main_text(f"<body>{short}</body>") == text
+    assert html_text.main_text(f"<body>{menu}{short}<footer>Contact</footer></body>") == text
+    points = "".join(f'<li><a href="#{i}">Point {i}</a>' for i in range(5))
+    kept = html_text.main_text(f"<article><p>{STORY}</p><ul>{points}</ul><p>{STORY}</p></article>")
+    assert kept.split("\n\n")[1:-1] == [f"Point {i}" for i in range(5)]
+
+
+def test_long_and_deep_pages_take_time_in_proportion():
+    r = random.Random(3)
+    body = "".join(f"<p>{'word ' * r.randint(1, 30)}{'<a>link</a> ' * r.randint(0, 20)}</p>" for _ in range(20_000))
+    deep = '<div class="ad">' * 20_000 + "</b>" * 20_000
+    start = time.process_time()
+    assert html_text.main_text(body) and html_text.main_text(deep) == ""
+    assert time.process_time() - start < 30
+
+
 def test_minimum_cut_equals_trying_all_labels():
     scores, edges = [2.0, -0.5, -0.4, 1.0, -3.0, 0.2], [(0, 1, 0.7), (1, 2, 0.6), (2, 3, 0.7), (3, 4, 1.0), (4, 5, 0.9), (0, 3, 0.5)]
 

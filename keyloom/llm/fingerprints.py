@@ -1,9 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a vector of term weights, ``1 + ln(count)`` per word.  Terms are
-dealt into bins by a hash.  In every bin each term draws a sample from gamma
-and uniform variates that are fixed by the term, and the smallest sample
-wins.  Two texts pick the same sample in a bin with the probability of their
+A text is a vector of term weights, ``1 + ln(count)`` per word.  A weight is
+split into parts of 1 and a rest, so that a heavy term fills several bins;
+this leaves the similarity as it is.  Parts are dealt into bins by a hash.  In
+every bin each part draws a sample from gamma and uniform variates that are
+fixed by the part, and the smallest sample wins.  Two texts pick the same sample in a bin with the probability of their
 generalised Jaccard similarity there: the sum of the smaller weights over
 the sum of the larger ones.  Everything is a column expression, so a text is
 fingerprinted where it is read.
@@ -26,15 +27,15 @@ def uniform(term: Column, number: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(term, F.lit(number)), 12).cast("double") + 0.5) / float(1 << 52)
 
 
-def sample(term: Column, count: Column) -> Column:
-    """The bin, size and name of a term's sample, packed in this order into
-    one number, so that the smallest number of a bin is its winner."""
+def sample(term: Column, weight: Column) -> Column:
+    """The bin, size and name of the sample of a part of a term, packed in this
+    order into one number, so that the smallest number of a bin is its winner."""
     rate = -F.log(uniform(term, 1) * uniform(term, 2))
     size = -F.log(uniform(term, 3) * uniform(term, 4))
     shift = uniform(term, 5)
 
     def packed(rate: Column) -> Column:
-        level = F.floor(F.log(1 + F.log(count.cast("double"))) / rate + shift)
+        level = F.floor(F.log(weight) / rate + shift)
         order = F.log(size) - rate * (level - shift) - rate
         name = F.pmod(F.xxhash64(term, level), F.lit(1 << NAME_BITS))
         place = ((F.greatest(F.least(order, F.lit(100.0)), F.lit(-400.0)) + 400) * SCALE).cast("long")
@@ -43,6 +44,17 @@ def sample(term: Column, count: Column) -> Column:
     return let(rate, packed)
 
 
+def samples_of_parts(term: Column, count: Column) -> Column:
+    """A sample for every part of the weight of a term."""
+
+    def samples(weight: Column) -> Column:
+        parts = F.sequence(F.lit(1), F.ceil(weight).cast("int"))
+        return F.transform(parts, lambda part: sample(F.xxhash64(term, part), F.least(weight - part + 1, F.lit(1.0))))
+
+    once = F.array(sample(F.xxhash64(term, F.lit(1)), F.lit(1.0)))
+    return F.when(count == 1, once).otherwise(let(1 + F.log(count.cast("double")), samples))
+
+
 def weighted_samples(text: Column) -> Column:
     """The winning sample of every bin that has a term, in order of the bins.
     Equal texts have equal samples; a text without words, or null, has none."""
@@ -57,7 +69,9 @@ def weighted_samples(text: Column) -> Column:
     def draw(terms: Column) -> Column:
         return let(
             starts(terms),
-            lambda begin: F.transform(begin, lambda at, i: sample(F.get(terms, at), F.coalesce(F.get(begin, i + 1), F.size(terms)) - at)),
+            lambda begin: F.flatten(
+                F.transform(begin, lambda at, i: samples_of_parts(F.get(terms, at), F.coalesce(F.get(begin, i + 1), F.size(terms)) - at))
+            ),
         )
 
     def winners(samples: Column) -> Column:

@@ -1,6 +1,8 @@
 """Corpus operators on small tables.  All texts are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -110,6 +112,27 @@ def test_fingerprint_likeness_follows_generalised_jaccard(spark):
     assert all(abs(wanted - got) < 0.05 for wanted, got in means.items())
 
 
+def test_fingerprint_likeness_counts_repeated_words(spark):
+    def weights(words):
+        return {w: 1 + math.log(n) for w, n in Counter(words).items()}
+
+    def jaccard(a, b):
+        a, b = weights(a), weights(b)
+        return sum(min(a.get(w, 0), b.get(w, 0)) for w in a | b) / sum(max(a.get(w, 0), b.get(w, 0)) for w in a | b)
+
+    r, rows = random.Random(4), []
+    for i in range(60):
+        common = [f"c{i}_{j}" for j in range(9)]
+        rows.append((0, common + [f"x{i}"] * 1000, common + [f"y{i}"] * 1000))
+        pool = [f"w{i}_{j}" for j in range(500)]
+        base = [w for w in pool for _ in range(r.choice([1, 1, 1, 2, 3, 20]))]
+        rows.append((1, base, r.sample(base, len(base) * 2 // 3) + [f"z{i}_{j}" for j in range(100) for _ in range(r.randint(1, 4))]))
+    df = spark.createDataFrame([(kind, " ".join(a), " ".join(b), jaccard(a, b)) for kind, a, b in rows], "kind int, a string, b string, wanted double")
+    found = fingerprints.likeness(fingerprints.weighted_samples(F.col("a")), fingerprints.weighted_samples(F.col("b")))
+    errors = df.select("kind", (found - F.col("wanted")).alias("error")).groupBy("kind").agg(F.avg("error").alias("mean")).collect()
+    assert all(abs(row["mean"]) < 0.05 for row in errors), errors
+
+
 def test_mix_meets_capped_targets(spark, corpus):
     docs = table(spark, corpus).withColumn("size", F.lit("clash"))
     mixed = mixing.mix_sources(docs, mixing.cyclic_weights(mixing.source_sizes(docs))).cache()

@@ -1,5 +1,6 @@
-"""Putting uploads right after the fact: which rejects were sent again,
-loading orphans once their parents exist, and undoing a bad upload."""
+"""Putting uploads right after the fact: which rejects were sent again, which
+corrections a resent line undid, loading orphans once their parents exist, and
+undoing a bad upload."""
 
 from __future__ import annotations
 
@@ -12,7 +13,7 @@ from keyloom.operators.joins import bounded_broadcast
 from keyloom.operators.merge import latest_per_key
 from keyloom.plans.backups import largest_run
 from keyloom.plans.ingest import IngestResult, ingest, ingest_uploads
-from keyloom.plans.validation import classified_from_folder
+from keyloom.plans.validation import accepted_employee_lines, classified_from_folder
 from keyloom.sources.tables import TableFolder, Workspace
 from keyloom.sources.uploads import known_uploads
 from keyloom.spec import ENTITIES, HIRED_EMPLOYEES, TableSpec
@@ -49,6 +50,37 @@ def reject_resubmissions(spark: SparkSession, root: str) -> DataFrame:
     return fixed.select("upload_id", "line_no", "id", F.col("outcome").alias("reason"), "fixed_by", wait.alias("wait_seconds"))
 
 
+def lost_versions(lines: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Keys of ``lines(upload_id, line_no, key, values)`` whose newest change
+    was undone by a line with older values.
+
+    Gives the lost values, ``undone_run`` that sent them last, ``first_run``
+    that first sent the values in force, and ``current_run`` that sent them
+    last.  Lines are reduced to a row per key and version first, so a key that
+    is sent over and over costs little.
+    """
+    place = F.struct("upload_id", "line_no")
+    versions = lines.groupBy(key, *values).agg(F.max(place).alias("last"), F.min(place).alias("first"))
+    current = versions.groupBy(key).agg(F.max(F.struct("last", "first")).alias("current"), F.count("*").alias("versions"))
+    current = current.where("versions > 1").drop("versions")
+    others = versions.join(current, key).where(F.col("last") < F.col("current.last"))
+    lost = others.groupBy(key, "current").agg(F.max(F.struct("last", *values)).alias("lost")).where(F.col("current.first") < F.col("lost.last"))
+    return lost.select(
+        key,
+        *[F.col(f"lost.{c}").alias(c) for c in values],
+        F.col("lost.last.upload_id").alias("undone_run"),
+        F.col("current.first.upload_id").alias("first_run"),
+        F.col("current.last.upload_id").alias("current_run"),
+    )
+
+
+def undone_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Employees whose newest correction was undone by a resent older line,
+    with the values that were lost."""
+    lines = accepted_employee_lines(classified_from_folder(spark, root, [EMPLOYEES.name]))
+    return lost_versions(lines, EMPLOYEES.key, [c for c in EMPLOYEES.field_names if c != EMPLOYEES.key])
+
+
 def retry_orphans(result: IngestResult, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Check the orphans an ingest rejected against the tables it left.
 

@@ -1,4 +1,4 @@
-"""Resubmissions, retried orphans and a reverted upload as plain SQL."""
+"""Resubmissions, undone corrections, retried orphans and a reverted upload as plain SQL."""
 
 from keyloom.plans.ingest_sql import UPSERT_EMPLOYEES
 from keyloom.plans.validation_sql import CLASSIFIED_AFTER_DIMENSIONS_SQL, CLASSIFIED_SQL
@@ -14,6 +14,23 @@ SELECT x.upload_id, x.line_no, x.id, x.reason, x.fixed_by,
   (epoch_us(f.received_at) - epoch_us(u.received_at)) / 1e6 AS wait_seconds
 FROM fixes x JOIN uploads u ON u.upload_id = x.upload_id JOIN uploads f ON f.upload_id = x.fixed_by"""
 
+UNDONE_CORRECTIONS_SQL = CLASSIFIED_SQL + """,
+marked AS (
+  SELECT a.*, n.run AS current_run,
+    (a.name, a.datetime, a.department_id, a.job_id) = (n.name, n.datetime, n.department_id, n.job_id) AS in_force
+  FROM accepted a JOIN newest n USING (id)
+),
+lost AS (
+  SELECT * FROM marked WHERE NOT in_force
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY run DESC, line_no DESC) = 1
+),
+firsts AS (
+  SELECT id, run, line_no FROM marked WHERE in_force
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY run, line_no) = 1
+)
+SELECT l.id, l.name, l.datetime, l.department_id, l.job_id, l.run AS undone_run, f.run AS first_run, l.current_run
+FROM lost l JOIN firsts f USING (id) WHERE (f.run, f.line_no) < (l.run, l.line_no)"""
+
 # Retrying orphans ends where checking every line against the final
 # dimensions would.
 ORPHAN_RETRY_SQL = CLASSIFIED_AFTER_DIMENSIONS_SQL + UPSERT_EMPLOYEES

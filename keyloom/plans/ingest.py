@@ -146,19 +146,46 @@ def next_batch(workspace: Workspace) -> int:
     return planned if planned > finished else finished + 1
 
 
+def newest_changes(workspace: Workspace, spec: TableSpec, batch: int) -> DataFrame | None:
+    """Per key, the newest row that batches before ``batch`` wrote, newest by
+    run and line and not by the batch that happened to bring it; ``None`` if
+    no batch wrote any.  Starts from the latest fold (see ``fold_changes``)."""
+    spark, path = workspace.spark, workspace.path("changes", spec.name)
+    if not versions.readable(spark, path):
+        return None
+    stored = StructType([*spec.stored_schema.fields, StructField("line_no", LongType()), StructField("batch", LongType())])
+    changes = spark.read.schema(stored).parquet(path).where(F.col("batch") < batch)
+    folds = workspace.path("folds", spec.name)
+    folded, _ = versions.last_marker(spark, folds, DONE, before=batch + 1)
+    if folded >= 0:
+        changes = changes.where(F.col("batch") >= folded).drop("batch")
+        changes = changes.unionByName(spark.read.parquet(f"{versions.version_path(folds, folded)}/rows"))
+    return latest_per_key(changes.select(*spec.stored_columns, "line_no"), spec.key, [spec.lineage_column, "line_no"])
+
+
 def current_table(workspace: Workspace, name: str, seed: DataFrame, batch: int) -> DataFrame:
     """The table as it stood before ``batch``: ``seed`` with the newest row
-    per key that earlier batches wrote, newest by run and line and not by the
-    batch that happened to bring it."""
+    per key that earlier batches wrote."""
     spec = get_spec(name)
-    path = workspace.path("changes", name)
     seed = seed.select(*spec.stored_columns)
-    if not versions.readable(workspace.spark, path):
-        return seed
-    stored = StructType([*spec.stored_schema.fields, StructField("line_no", LongType()), StructField("batch", LongType())])
-    changes = workspace.spark.read.schema(stored).parquet(path).where(F.col("batch") < batch)
-    newest = latest_per_key(changes.drop("batch"), spec.key, [spec.lineage_column, "line_no"])
-    return upsert(seed, newest.select(*spec.stored_columns), spec.key)
+    newest = newest_changes(workspace, spec, batch)
+    return seed if newest is None else upsert(seed, newest.select(*spec.stored_columns), spec.key)
+
+
+def fold_changes(workspace: Workspace, names: Iterable[str]) -> None:
+    """Fold the changes of all finished batches into one row per key.
+
+    Tables read the same afterwards, but from the fold and the batches after
+    it, however many came before.  Run it now and then beside a long stream;
+    it changes nothing that a running batch reads, and can be repeated.
+    """
+    batch = versions.last_marker(workspace.spark, workspace.path("batches"), DONE)[0] + 1
+    for name in names:
+        newest, folds = newest_changes(workspace, get_spec(name), batch), workspace.path("folds", name)
+        if newest is None or versions.last_marker(workspace.spark, folds, DONE)[0] == batch:
+            continue
+        newest.write.mode("overwrite").parquet(f"{versions.version_path(folds, batch)}/rows")
+        versions.write_marker(workspace.spark, folds, batch, DONE)
 
 
 def read_rejects(workspace: Workspace) -> DataFrame:
@@ -316,17 +343,21 @@ def ingest_uploads(
     names: Iterable[str],
     parents_as_of_run: bool,
     workspace: Workspace | None = None,
+    before: str | None = None,
 ) -> IngestResult:
     """Ingest every upload of ``names`` found in the tables under ``root``,
     one run per upload, against the tables and ledger stored there.
 
     The ledger of a new workspace starts as a copy of the stored one; calling
-    this again on a workspace continues its own ledger and tables."""
+    this again on a workspace continues its own ledger and tables.  With
+    ``before``, only uploads with a smaller id are applied."""
     t = TableFolder(spark, root)
     names = [get_spec(n).name for n in names]
     ws = workspace or Workspace.fresh(spark, "ingest")
     lines = entity_lines(t.uploads, t.upload_lines, names).withColumnRenamed("upload_id", "run")
     runs = known_uploads(t.uploads, names).select(F.col("upload_id").alias("run"), "entity")
+    if before is not None:
+        lines, runs = lines.where(F.col("run") < before), runs.where(F.col("run") < before)
     needed = set(names)
     for n in names:
         needed.update(fk.parent for fk in get_spec(n).foreign_keys)

@@ -31,6 +31,17 @@ def hires_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return named.select("department_id", "job_id", "year", "department", "job", "q1", "q2", "q3", "q4")
 
 
+def departments_above_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Departments that hired more employees in a year than the average
+    department, those without hires included."""
+    hires = hires_by_quarter(spark, root).groupBy("year", "department_id", "department")
+    hired = hires.agg(F.sum(F.col("q1") + F.col("q2") + F.col("q3") + F.col("q4")).alias("hired"))
+    # A row per year and department: few enough to total within a year.
+    total = F.sum("hired").over(Window.partitionBy("year"))
+    departments = TableFolder(spark, root).departments.count()
+    return hired.withColumn("mean_hired", total / F.lit(departments)).where(F.col("hired") > F.col("mean_hired"))
+
+
 def ingest_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per logged run, the time from its upload's arrival to its first ledger
     row.  A run is an upload or one numbered chunk of it."""

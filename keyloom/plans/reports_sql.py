@@ -12,6 +12,12 @@ SELECT h.department_id, h.job_id, year(hired) AS year, d.department, j.job,
 FROM h JOIN departments d ON d.id = h.department_id JOIN jobs j ON j.id = h.job_id
 GROUP BY h.department_id, h.job_id, year(hired), d.department, j.job"""
 
+DEPARTMENTS_ABOVE_MEAN_SQL = f"""
+WITH q AS ({HIRES_BY_QUARTER_SQL}),
+h AS (SELECT year, department_id, department, CAST(sum(q1 + q2 + q3 + q4) AS BIGINT) AS hired FROM q GROUP BY ALL),
+m AS (SELECT year, sum(hired) / (SELECT count(*) FROM departments) AS mean_hired FROM h GROUP BY year)
+SELECT year, department_id, department, hired, mean_hired FROM h JOIN m USING (year) WHERE hired > mean_hired"""
+
 INGEST_LAG_SQL = """
 WITH r AS (SELECT run_id AS run, min(timestamp) AS logged FROM upload_runs GROUP BY run_id),
 m AS (

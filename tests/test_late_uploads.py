@@ -46,6 +46,27 @@ def test_any_order_of_arrival_ends_in_the_same_tables(spark, scratch, order):
     assert sorted(r.run_id for r in spark.read.parquet(ws.path("ledger")).collect()) == sorted(["r0", *[r.upload_id for r in t.uploads.collect()]])
 
 
+def test_folded_changes_read_the_same(spark, scratch):
+    root, ws = backlog_tables(spark, os.path.join(scratch, "in")), Workspace(spark, os.path.join(scratch, "ws"))
+    seed = TableFolder(spark, root).jobs
+
+    def rows(batch):
+        return sorted(map(str, ingest.current_table(ws, "jobs", seed, batch).collect()))
+
+    ingest.ingest_uploads(spark, root, ["jobs"], True, ws, before="2025-01-05")
+    first = rows(1)
+    ingest.fold_changes(ws, ["jobs"])
+    assert rows(1) == first != rows(0)
+    ingest.ingest_uploads(spark, root, ["jobs"], True, ws)
+    both = rows(2)
+    ingest.fold_changes(ws, ["jobs"])
+    ingest.fold_changes(ws, ["jobs"])
+    # Tables of earlier batches stay readable too.
+    assert (rows(1), rows(2)) == (first, both) and both != first
+    files = ingest.newest_changes(ws, ENTITIES["jobs"], 2).inputFiles()
+    assert files and all("/folds/" in f for f in files)
+
+
 def test_later_batches_keep_retried_employees(spark, scratch):
     root, ws = backlog_tables(spark, os.path.join(scratch, "in")), Workspace(spark, os.path.join(scratch, "ws"))
     result = ingest.ingest_uploads(spark, root, ENTITIES, True, workspace=ws)

@@ -38,9 +38,8 @@ SIGNATURE = 512
 SHORT_ITEM = 8
 #: Multiplier of the hash of a run of words.
 RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Passages, about, that the latent dimensions are fitted to.  They are drawn by
-#: hash from all texts; every passage is searched.
-FITTED_PASSAGES = 200_000
+#: Passages multiplied at once while the latent dimensions are fitted.
+PASSAGES_AT_ONCE = 1_000
 #: Tasks that add up the sums the latent dimensions are fitted to.
 SUM_TASKS = 16
 #: Benchmark items compared in one pass over the corpus.
@@ -71,42 +70,54 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return runs
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often each feature occurs in all texts."""
+def text_features(docs: DataFrame) -> DataFrame:
+    """``features``: the word features of every text in order, as 16-bit numbers."""
+
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"features": [features_of(words_of(text)).astype(np.int16).tobytes() for text in batch["text"]]}, dtype=object)
+
+    return staged(docs.select("text").mapInPandas(features, "features binary"), "text-features")
+
+
+def word_counts(texts: DataFrame) -> np.ndarray:
+    """How often each feature occurs in all ``texts(features)``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(FEATURES, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(features_of(words_of(text)), minlength=FEATURES)
+            total += np.bincount(np.frombuffer(b"".join(batch["features"]), np.int16), minlength=FEATURES)
         yield pd.DataFrame({"feature": np.arange(FEATURES), "n": total})
 
-    rows = docs.select("text").mapInPandas(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.mapInPandas(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(FEATURES, dtype=np.int64)
     out[rows["feature"]] = rows["n"]
     return out
 
 
-def latent_basis(docs: DataFrame, idf: np.ndarray, words: int, rounds: int = 2) -> np.ndarray:
+def add_passages(total: np.ndarray, features: np.ndarray, first: np.ndarray, guess: np.ndarray, idf: np.ndarray) -> None:
+    """Add to ``total`` the product of the transposed TF-IDF matrix of some
+    passages, the matrix and ``guess``.  Passages begin at ``first``."""
+    weight = idf[features]
+    sizes = np.diff(np.r_[first, len(features)])
+    weight /= np.repeat(np.sqrt(np.add.reduceat(weight**2, first)), sizes)
+    image = np.add.reduceat(guess[features] * weight[:, None], first, axis=0)
+    # Numbers of 16 bits are sorted in linear time.
+    order = np.argsort(features, kind="stable")
+    start = np.flatnonzero(np.diff(features[order], prepend=-1))
+    row = np.repeat(np.arange(len(first)), sizes)[order]
+    total[features[order[start]]] += np.add.reduceat(image[row] * weight[order, None], start, axis=0)
+
+
+def latent_basis(texts: DataFrame, idf: np.ndarray, rounds: int = 2) -> np.ndarray:
     """Features by latent dimensions, scaled so that all dimensions vary
     alike: the right singular vectors of TF-IDF passages.
 
-    They are fitted to ``FITTED_PASSAGES`` passages of the ``words`` in all
-    texts, or to all passages if there are fewer.  Each round multiplies the
-    matrix and its transpose with the current guess, task by task; a fixed
-    number of sums of fixed size meets at the driver.
+    They are fitted to all passages of ``texts(features)``.  Each round
+    multiplies the matrix and its transpose with the current guess, task by
+    task; a fixed number of sums of fixed size meets at the driver.
     """
 
-    below = min(1.0, FITTED_PASSAGES * 2 * BLOCK / max(1, words)) * 2**64
-
-    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [features_of(words_of(text)).astype(np.int16) for text in batch["text"]]
-            parts = (x[at : at + 2 * BLOCK].tobytes() for x in texts for at in range(0, len(x), 2 * BLOCK))
-            yield pd.DataFrame({"features": [part for part in parts if xxhash.xxh3_64_intdigest(part) < below]}, dtype=object)
-
-    rows = staged(docs.select("text").mapInPandas(passages, "features binary"), "latent-passages")
-
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(FEATURES * RANK, dtype=np.float64)
         for batch in batches:
@@ -116,23 +127,20 @@ def latent_basis(docs: DataFrame, idf: np.ndarray, words: int, rounds: int = 2)
 
     def multiply(guess: np.ndarray) -> np.ndarray:
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros((FEATURES, RANK), dtype=np.float32)
+            total = np.zeros((FEATURES, RANK), dtype=np.float64)
             for batch in batches:
-                for at in range(0, len(batch), 1000):
-                    parts = [np.frombuffer(x, np.int16).astype(np.int64) for x in batch["features"].iloc[at : at + 1000]]
-                    features, row = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(x) for x in parts])
-                    weight = idf[features]
-                    weight = weight / np.sqrt(np.bincount(row, weight**2))[row]
-                    order = np.argsort(features, kind="stable")
-                    start = np.flatnonzero(np.r_[True, np.diff(features[order]) > 0])
-                    image = np.zeros((len(parts), RANK), dtype=np.float32)
-                    first = np.flatnonzero(np.r_[True, np.diff(row) > 0])
-                    image[row[first]] = np.add.reduceat(guess[features] * weight[:, None], first, axis=0)
-                    total[features[order][start]] += np.add.reduceat(image[row[order]] * weight[order][:, None], start, axis=0)
-            yield pd.DataFrame({"total": [total.tobytes()]})
+                ends = np.cumsum([len(x) // 2 for x in batch["features"]])
+                features = np.frombuffer(b"".join(batch["features"]), np.int16)
+                starts = np.r_[0, ends][:-1]
+                first = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b, 2 * BLOCK) for a, b in zip(starts, ends))])
+                for at in range(0, len(first), PASSAGES_AT_ONCE):
+                    some = first[at : at + PASSAGES_AT_ONCE]
+                    end = first[at + PASSAGES_AT_ONCE] if at + PASSAGES_AT_ONCE < len(first) else len(features)
+                    add_passages(total, features[some[0] : end], some - some[0], guess, idf)
+            yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
 
         out = np.zeros((FEATURES, RANK))
-        sums = rows.mapInPandas(partial, "total binary").repartition(SUM_TASKS).mapInPandas(add, "total binary")
+        sums = texts.mapInPandas(partial, "total binary").repartition(SUM_TASKS).mapInPandas(add, "total binary")
         for row in sums.toLocalIterator():
             out += np.frombuffer(row.total, np.float32).reshape(FEATURES, RANK)
         return out
@@ -301,9 +309,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     where.  A null or empty text has no leaks; items without words are never
     found.  Whole texts are searched, for all items, ``ITEMS_PER_PASS`` at a time.
     """
-    counts = word_counts(docs)
+    texts = text_features(docs)
+    counts = word_counts(texts)
     idf = np.log((counts.sum() + 1) / (counts + 1)).astype(np.float32)
-    basis = latent_basis(docs, idf, int(counts.sum()))
+    basis = latent_basis(texts, idf)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = staged(benchmark.select("item_id", "text", answer.alias("answer")), "benchmark-items")
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))

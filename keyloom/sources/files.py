@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,20 @@ CSV_OPTIONS = {
 }
 
 
+#: Lines of a run that go to one archive file; a longer run gets several.
+LINES_PER_FILE = 1_000_000
+
+
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """``rows`` dealt by ``keys`` over all shuffle partitions.
+
+    Writing a folder per run takes time per folder, not per byte.  Adaptive
+    execution would merge many small runs into a few tasks, which then create
+    their folders one after another; a fixed number of partitions is left alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _dynamic_overwrite(df: DataFrame):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
@@ -59,7 +73,7 @@ def write_chunks(chunked: DataFrame, root: str, specs: dict[str, TableSpec], chu
     rows = chunked.select(
         "entity", "run", F.explode(F.when(starts_chunk, F.array(head, line)).otherwise(F.array(line))).alias("row")
     ).select("entity", "run", "row.ordinal", "row.text")
-    files = rows.repartition("entity", "run").sortWithinPartitions("entity", "run", "ordinal")
+    files = spread(rows, "entity", "run").sortWithinPartitions("entity", "run", "ordinal")
     _dynamic_overwrite(files.select("entity", "run", "text")).partitionBy("entity", "run").text(root)
 
 
@@ -119,16 +133,14 @@ def archive_schema(spec: TableSpec) -> T.StructType:
 def write_archive(rows: DataFrame, root: str, spec: TableSpec) -> None:
     """Archive accepted rows of ``spec`` as CSV partitioned by run.
 
-    Rewriting a run replaces only that run's directory.  The ``rebalance``
-    hint groups each run's rows into few files; adaptive execution splits
-    a run too large for one task and merges small ones.  Every row keeps
+    Rewriting a run replaces only that run's directory.  A run is one file,
+    or one per ``LINES_PER_FILE`` lines if it is longer.  Every row keeps
     its ``line_no``, so a run split over several files still replays in
     source order.
     """
     cols = ["line_no", *spec.field_names, spec.lineage_column]
-    ordered = rows.select(*cols).hint("rebalance", spec.lineage_column).sortWithinPartitions(
-        spec.lineage_column, "line_no"
-    )
+    part = F.expr(f"line_no div {LINES_PER_FILE}")
+    ordered = spread(rows.select(*cols), spec.lineage_column, part).sortWithinPartitions(spec.lineage_column, "line_no")
     _dynamic_overwrite(ordered).options(**CSV_OPTIONS).partitionBy(spec.lineage_column).csv(f"{root}/{spec.name}")
 
 

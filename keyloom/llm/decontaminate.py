@@ -39,7 +39,7 @@ SHORT_ITEM = 8
 #: Multiplier of the hash of a run of words.
 RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Passages multiplied at once while the latent dimensions are fitted.
-PASSAGES_AT_ONCE = 1_000
+PASSAGES_AT_ONCE = 32
 #: Tasks that add up the sums the latent dimensions are fitted to.
 SUM_TASKS = 16
 #: Benchmark items compared in one pass over the corpus.
@@ -98,15 +98,18 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 def add_passages(total: np.ndarray, features: np.ndarray, first: np.ndarray, guess: np.ndarray, idf: np.ndarray) -> None:
     """Add to ``total`` the product of the transposed TF-IDF matrix of some
     passages, the matrix and ``guess``.  Passages begin at ``first``."""
+    row = np.repeat(np.arange(len(first)), np.diff(first, append=len(features)))
+    used = np.zeros(FEATURES, dtype=bool)
+    used[features] = True
+    used = np.flatnonzero(used)
+    column = np.empty(FEATURES, dtype=np.int64)
+    column[used] = np.arange(len(used))
     weight = idf[features]
-    sizes = np.diff(np.r_[first, len(features)])
-    weight /= np.repeat(np.sqrt(np.add.reduceat(weight**2, first)), sizes)
-    image = np.add.reduceat(guess[features] * weight[:, None], first, axis=0)
-    # Numbers of 16 bits are sorted in linear time.
-    order = np.argsort(features, kind="stable")
-    start = np.flatnonzero(np.diff(features[order], prepend=-1))
-    row = np.repeat(np.arange(len(first)), sizes)[order]
-    total[features[order[start]]] += np.add.reduceat(image[row] * weight[order, None], start, axis=0)
+    weight /= np.sqrt(np.bincount(row, weight**2))[row]
+    # A few passages have few features, so their matrix is small enough to be written out.
+    matrix = np.zeros((len(first), len(used)), dtype=np.float32)
+    np.add.at(matrix.reshape(-1), row * len(used) + column[features], weight)
+    total[used] += matrix.T @ (matrix @ np.take(guess, used, axis=0))
 
 
 def latent_basis(texts: DataFrame, idf: np.ndarray, rounds: int = 2) -> np.ndarray:
@@ -127,7 +130,7 @@ def latent_basis(texts: DataFrame, idf: np.ndarray, rounds: int = 2) -> np.ndarr
 
     def multiply(guess: np.ndarray) -> np.ndarray:
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros((FEATURES, RANK), dtype=np.float64)
+            total = np.zeros((FEATURES, RANK), dtype=np.float32)
             for batch in batches:
                 ends = np.cumsum([len(x) // 2 for x in batch["features"]])
                 features = np.frombuffer(b"".join(batch["features"]), np.int16)
@@ -137,7 +140,7 @@ def latent_basis(texts: DataFrame, idf: np.ndarray, rounds: int = 2) -> np.ndarr
                     some = first[at : at + PASSAGES_AT_ONCE]
                     end = first[at + PASSAGES_AT_ONCE] if at + PASSAGES_AT_ONCE < len(first) else len(features)
                     add_passages(total, features[some[0] : end], some - some[0], guess, idf)
-            yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
+            yield pd.DataFrame({"total": [total.tobytes()]})
 
         out = np.zeros((FEATURES, RANK))
         sums = texts.mapInPandas(partial, "total binary").repartition(SUM_TASKS).mapInPandas(add, "total binary")

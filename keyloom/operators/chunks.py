@@ -50,6 +50,25 @@ def number_lines(
     )
 
 
+def number_file_lines(raw: DataFrame, *facts: Column) -> DataFrame:
+    """Add ``ordinal``, the 1-based place in its file of each line of
+    ``raw(text, file_path, block)``, as a text source reads them, and ``facts``,
+    columns that depend on the file alone.
+
+    The lines of a file split are read one after another, so their increasing
+    ids have no gaps: a line's place is the distance from its split's first id
+    plus the lines of earlier splits.  Only a row per split is gathered; the
+    lines themselves are neither moved nor sorted.
+    """
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
+    splits = raw.groupBy("file_path", "block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1
+    splits = splits.select("file_path", "block", offset.alias("_offset"), *facts)
+    numbered = raw.join(bounded_broadcast(splits), ["file_path", "block"])
+    return numbered.withColumn("ordinal", F.col("_pos") + F.col("_offset")).drop("block", "_pos", "_offset")
+
+
 def running_sum(
     rows: DataFrame, value: Column, name: str, group: str, order: str, bucket_size: int = DEFAULT_BUCKET_LINES
 ) -> DataFrame:

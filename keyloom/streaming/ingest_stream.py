@@ -24,16 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions import entity_from_path, run_from_path
-from keyloom.operators.chunks import number_lines
+from keyloom.operators.chunks import number_file_lines
 from keyloom.operators.classify import classify, parent_keys
 from keyloom.plans.ingest import current_table, entity_rows, ingest, next_batch, seed_ledger, waiting_lines
 from keyloom.sources.files import spread
-from keyloom.sources.tables import TableFolder, Workspace
+from keyloom.sources.tables import TableFolder, Workspace, many_folders
 from keyloom.sources.uploads import entity_lines, known_uploads
 from keyloom.spec import ENTITIES, get_spec
 
 #: Lines landed and applied together, about, when uploads are applied in order.
-LINES_PER_BATCH = 1_000_000
+#: A micro-batch takes some 15 s however few they are.
+LINES_PER_BATCH = 10_000_000
 #: Parts in which ``stream_late_uploads`` lets the uploads arrive.
 ARRIVALS = 3
 
@@ -63,16 +64,9 @@ def landed_stream(spark: SparkSession, landing: str) -> DataFrame:
 
 def lines_of_files(raw: DataFrame) -> DataFrame:
     """Number the lines of each file of one micro-batch and take entity and
-    run from its path.  Within a file split, rows keep their order, and
-    splits are ordered by offset."""
-    raw = raw.withColumn("pos", F.monotonically_increasing_id())
-    numbered = number_lines(raw, group=["file_path"], order=["block", "pos"])
-    return numbered.select(
-        entity_from_path("file_path").alias("entity"),
-        run_from_path("file_path").alias("run"),
-        F.col("ordinal").alias("line_no"),
-        "text",
-    )
+    run from its path."""
+    numbered = number_file_lines(raw, entity_from_path("file_path").alias("entity"), run_from_path("file_path").alias("run"))
+    return numbered.select("entity", "run", F.col("ordinal").alias("line_no"), "text")
 
 
 class StreamIngest:
@@ -104,14 +98,15 @@ class StreamIngest:
 
     def run(self, landing: str) -> None:
         """Process every landed file not yet processed as one micro-batch, then stop."""
-        query = (
-            landed_stream(self.spark, landing)
-            .writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", self.ws.path("checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        with many_folders(self.spark):
+            query = (
+                landed_stream(self.spark, landing)
+                .writeStream.foreachBatch(self.apply_batch)
+                .option("checkpointLocation", self.ws.path("checkpoint"))
+                .trigger(availableNow=True)
+                .start()
+            )
+            query.awaitTermination()
 
     def run_in_order(
         self, uploads: DataFrame, upload_lines: DataFrame, uploads_per_batch: int | None = None, newest_first: bool = False
@@ -191,15 +186,16 @@ def run_summary(spark: SparkSession, landing: str, departments: DataFrame, jobs:
     def publish(counts: DataFrame, batch_id: int) -> None:
         counts.write.mode("overwrite").parquet(out)
 
-    query = (
-        summary_stream(spark, landing, departments, jobs)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", workspace.path("summary_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with many_folders(spark):
+        query = (
+            summary_stream(spark, landing, departments, jobs)
+            .writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", workspace.path("summary_checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return spark.read.parquet(out)
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom.functions import csv_fields, entity_from_path, field_at, run_from_path
-from keyloom.operators.chunks import number_lines
+from keyloom.operators.chunks import number_file_lines
+from keyloom.sources.tables import many_folders
 from keyloom.spec import TableSpec
 
 # Spark's Avro source, addressed by class name so no alias registration is needed.
@@ -79,28 +80,18 @@ def write_chunks(chunked: DataFrame, root: str, specs: dict[str, TableSpec], chu
 
 def read_landed_lines(spark: SparkSession, root: str, header: bool = True) -> DataFrame:
     """Lines of landed files with ``entity``, ``run`` and ``line_no`` taken
-    from each file (``line_no`` counts data lines from 1).
-
-    Files are numbered from their own content: a file's lines keep their
-    order within its splits, and splits are ordered by their offset.
-    """
-    raw = spark.read.option("recursiveFileLookup", "true").text(root)
+    from each file (``line_no`` counts data lines from 1)."""
+    with many_folders(spark):
+        raw = spark.read.option("recursiveFileLookup", "true").text(root)
     raw = raw.select(
         F.col("value").alias("text"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"),
     )
-    numbered = number_lines(raw, group=["file_path"], order=["block", "pos"])
+    numbered = number_file_lines(raw, entity_from_path("file_path").alias("entity"), run_from_path("file_path").alias("run"))
     if header:
         numbered = numbered.where(F.col("ordinal") > 1).withColumn("ordinal", F.col("ordinal") - 1)
-    return numbered.select(
-        entity_from_path("file_path").alias("entity"),
-        run_from_path("file_path").alias("run"),
-        F.col("ordinal").alias("line_no"),
-        "text",
-        "file_path",
-    )
+    return numbered.select("entity", "run", F.col("ordinal").alias("line_no"), "text", "file_path")
 
 
 def csv_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -147,7 +138,8 @@ def write_archive(rows: DataFrame, root: str, spec: TableSpec) -> None:
 def read_archive(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     """Archived rows of ``spec``, with ``line_no`` and ``run``.  Values may hold
     line ends, so a file is read by one task; ``write_archive`` keeps files small."""
-    return spark.read.schema(archive_schema(spec)).options(**CSV_OPTIONS, multiLine=True).csv(f"{root}/{spec.name}")
+    with many_folders(spark):
+        return spark.read.schema(archive_schema(spec)).options(**CSV_OPTIONS, multiLine=True).csv(f"{root}/{spec.name}")
 
 
 # ------------------------------------------------------------ backup store
@@ -175,13 +167,15 @@ def write_compacted(rows: DataFrame, root: str, entity: str) -> DataFrame:
     """Write backup rows, ``backup_id`` and ``written_at`` included, to a new
     store and read them back."""
     rows.hint("rebalance", "run").write.format(AVRO).partitionBy("run").save(f"{root}/{entity}")
-    return rows.sparkSession.read.format(AVRO).schema(rows.schema).load(f"{root}/{entity}").select(*rows.columns)
+    with many_folders(rows.sparkSession):
+        return rows.sparkSession.read.format(AVRO).schema(rows.schema).load(f"{root}/{entity}").select(*rows.columns)
 
 
 def read_backup(spark: SparkSession, root: str, entity: str, stored: T.StructType, run: str | None = None) -> DataFrame:
     """Rows of the backup store with ``written_at``, the time their file was
     written.  With ``run``, only that run's directory is read."""
-    df = spark.read.format(AVRO).schema(backup_schema(stored)).load(f"{root}/{entity}")
+    with many_folders(spark):
+        df = spark.read.format(AVRO).schema(backup_schema(stored)).load(f"{root}/{entity}")
     if run is not None:
         df = df.where(F.col("run") == F.lit(run))
     return df.withColumn("written_at", F.col("_metadata.file_modification_time"))

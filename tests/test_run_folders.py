@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from keyloom.sources.files import read_archive, write_archive
+from keyloom.sources.files import read_archive, read_landed_lines, write_archive
 from keyloom.spec import get_spec
 
 
@@ -17,3 +17,37 @@ def test_many_small_runs_are_written_by_several_tasks(spark, scratch):
     tasks = {os.path.basename(path).split("-")[1] for path in files}
     assert len(files) == 30 and len(tasks) > 4
     assert read_archive(spark, scratch, spec).count() == 60
+
+
+def test_folders_are_listed_by_few_tasks(spark, scratch):
+    rows = spark.range(40).selectExpr("'jobs' as entity", "concat('r', id) as run", "'1,Cook' as text")
+    rows.write.mode("append").partitionBy("entity", "run").text(scratch)
+    spark.sparkContext.setJobGroup("listing", "list landed files")
+    try:
+        lines = read_landed_lines(spark, scratch, header=False)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= spark.sparkContext.defaultParallelism
+    assert lines.count() == 40
+
+
+def test_lines_of_a_file_read_in_parts_keep_their_numbers(spark, scratch):
+    counts = {"a": 3000, "b": 1, "c": 700}
+    for run, n in counts.items():
+        lines = spark.range(n).coalesce(1).selectExpr("'jobs' as entity", f"'{run}' as run", "cast(id + 1 as string) as text")
+        lines.write.mode("append").partitionBy("entity", "run").text(scratch)
+    names = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name in names:
+            spark.conf.set(name, "1000")
+        found = read_landed_lines(spark, scratch, header=False)
+        assert found.rdd.getNumPartitions() > 10
+        rows = found.select("run", "line_no", "text").collect()
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert all(r.text == str(r.line_no) for r in rows)
+    assert {run: sum(r.run == run for r in rows) for run in counts} == counts

@@ -12,25 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.chunks import number_lines, running_sum
+from keyloom.operators.chunks import number_file_lines, running_sum
+from keyloom.sources.tables import many_folders
 
 _FOLDER = r"(?:^|/)(?:upload_id=)?([^/]+)/[^/]+$"
 
 
 def read_upload_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """``upload_id, line_no, text``: every line of every body file, numbered from 1."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+    with many_folders(spark):
+        raw = spark.read.option("recursiveFileLookup", "true").text(folder)
+    raw = raw.select(
         F.col("value").alias("text"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"),
-    )
-    numbered = number_lines(raw, group=["file_path"], order=["block", "pos"])
-    return numbered.select(
-        F.regexp_extract("file_path", _FOLDER, 1).alias("upload_id"),
-        F.col("ordinal").alias("line_no"),
-        "text",
     )
+    numbered = number_file_lines(raw, F.regexp_extract("file_path", _FOLDER, 1).alias("upload_id"))
+    return numbered.select("upload_id", F.col("ordinal").alias("line_no"), "text")
 
 
 def read_upload_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.joins import bounded_broadcast
-from keyloom.sources.tables import Workspace
+from keyloom.sources.tables import Workspace, shuffles_cleared
 
 #: A word: a longest run of characters other than space and U+0009 to U+000D.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,9 +20,10 @@ SMALL_ROWS = 250_000
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the session's shared scratch folder and read
     back, so that later steps neither repeat its work nor depend on the
-    executors that did it."""
+    executors that did it.  What was shuffled for it goes from their disks."""
     path = Workspace.fresh(df.sparkSession, label).path("rows")
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_cleared(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -72,24 +72,26 @@ def small(df: DataFrame) -> DataFrame:
 
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows of ``members(bucket, id)`` whose bucket holds several ids,
-    with the smallest of them as ``lead``."""
-    leads = members.groupBy("bucket").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").drop("last")
+    with the smallest and greatest of them as ``lead`` and ``last``."""
+    leads = members.groupBy("bucket").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
     return staged(members.join(small(staged(leads, "leads")), "bucket"), "shared-buckets")
 
 
 def leader_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of every id with the leads of its buckets: never more
-    than there are members."""
-    return shared.where("lead <> id").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+    """Pairs ``(a, b)`` of every id with the first and last of its buckets:
+    never more than two for a member."""
+    pairs = shared.select("id", F.explode(F.array("lead", "last")).alias("leader")).where("leader <> id")
+    return pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
-def pairs_across(shared: DataFrame, components: DataFrame, may_match: Callable[[Column, Column], Column]) -> DataFrame:
+def pairs_across(shared: DataFrame, components: DataFrame, facts: DataFrame, may_match: Callable[[Column, Column], Column]) -> DataFrame:
     """Pairs ``(a, b)`` of ids that share a bucket but lie in different
     ``components(id, component)``; an id without one is its own.  Only pairs
-    whose columns ``seen`` pass ``may_match`` leave the join."""
-    labelled = shared.select("bucket", "id", "seen").join(small(components), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    whose ``facts(id, seen)`` pass ``may_match`` leave the join."""
+    labelled = shared.select("bucket", "id").join(small(components), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = staged(labelled.join(small(staged(mixed.select("bucket"), "mixed-buckets")), "bucket"), "mixed-members")
+    rows = labelled.join(small(staged(mixed.select("bucket"), "mixed-buckets")), "bucket")
+    rows = staged(rows.join(facts.select("id", "seen"), "id"), "mixed-members")
     others = rows.select(F.col("bucket").alias("same"), F.col("id").alias("b"), F.col("component").alias("other"), F.col("seen").alias("other_seen"))
     meet = (F.col("bucket") == F.col("same")) & (F.col("component") < F.col("other")) & may_match(F.col("seen"), F.col("other_seen"))
     return rows.join(others, meet).select(F.col("id").alias("a"), "b").distinct()

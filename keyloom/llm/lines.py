@@ -29,6 +29,8 @@ SIGNS = "\t\r.,;:!?\"'`()[]{}<>|/\\_-#$%&*+=@^~\u00a0\u00a1\u00ab\u00bb\u00bf\u2
 RUNS = 12
 #: Lines of up to so many words also meet by their ends.
 FEW_WORDS = 8
+#: Sets of 64 bits, a power of two, that sum up the words of a line.  Fewer would be full after a hundred words and rule out little.
+BIT_SETS = 8
 
 
 def normalised(text: Column) -> Column:
@@ -83,16 +85,16 @@ def runs_of(plain: Column) -> Column:
 
 
 def word_bits(plain: Column) -> Column:
-    """The number of words in ``plain`` and, in two sets of 64 bits, a bit for
-    each of them by its hash."""
+    """The number of words in ``plain`` and, in ``BIT_SETS`` sets of 64 bits,
+    a bit for each of them by its hash."""
 
-    def bits(hashes: Column, half: int) -> Column:
-        mine = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(1)) == half)
+    def bits(hashes: Column, part: int) -> Column:
+        mine = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(BIT_SETS - 1)) == part)
         bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
         return F.aggregate(mine, F.lit(0).cast("long"), lambda total, h: total.bitwiseOR(bit(h)))
 
     hashes = F.transform(words_of(plain), lambda w: F.xxhash64(w))
-    return let(hashes, lambda h: F.struct(F.size(h).alias("words"), bits(h, 0).alias("low"), bits(h, 1).alias("high")))
+    return let(hashes, lambda h: F.struct(F.size(h).alias("words"), *[bits(h, i).alias(f"bits{i}") for i in range(BIT_SETS)]))
 
 
 def may_be_similar(least: float) -> Callable[[Column, Column], Column]:
@@ -102,7 +104,7 @@ def may_be_similar(least: float) -> Callable[[Column, Column], Column]:
 
     def check(a: Column, b: Column) -> Column:
         allowed = F.greatest(a.words, b.words) * (1 - least) + 1e-9
-        lacking = [F.bit_count(x.low.bitwiseAND(F.bitwise_not(y.low))) + F.bit_count(x.high.bitwiseAND(F.bitwise_not(y.high))) for x, y in ((a, b), (b, a))]
+        lacking = [sum(F.bit_count(x[f"bits{i}"].bitwiseAND(F.bitwise_not(y[f"bits{i}"]))) for i in range(BIT_SETS)) for x, y in ((a, b), (b, a))]
         return (F.abs(a.words - b.words) <= allowed) & (lacking[0] <= allowed) & (lacking[1] <= allowed)
 
     return check
@@ -116,17 +118,12 @@ def word_signs(plain: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def similar(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
-    """The ``pairs(a, b)`` of lines whose word edit similarity is at least ``least``."""
-    pairs = staged(pairs, "line-pairs")
-    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
-    signs = lines.select("id", "plain").join(small(wanted), "id").select("id", word_signs(F.col("plain")).alias("signs"))
-    signs = staged(signs.groupBy("id").agg(F.first("signs").alias("signs")), "line-signs")
-    a, b = (signs.select(F.col("id").alias(x), F.col("signs").alias(f"{x}_signs")) for x in "ab")
-    longest = F.greatest(F.length("a_signs"), F.length("b_signs"))
-    allowed = F.floor(longest * (1 - least) + 1e-9).cast("int")
-    close = F.abs(F.length("a_signs") - F.length("b_signs")) <= allowed
-    near = pairs.join(a, "a").join(b, "b").withColumn("allowed", allowed).where(close)
+def similar(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """The ``pairs(a, b)`` of lines whose word edit similarity is at least
+    ``least``, by their ``words(id, seen, signs)``."""
+    a, b = (words.select(F.col("id").alias(x), F.col("seen").alias(f"{x}_seen"), F.col("signs").alias(f"{x}_signs")) for x in "ab")
+    allowed = F.floor(F.greatest("a_seen.words", "b_seen.words") * (1 - least) + 1e-9).cast("int")
+    near = pairs.join(a, "a").join(b, "b").where(may_be_similar(least)(F.col("a_seen"), F.col("b_seen"))).withColumn("allowed", allowed)
     # Beyond what is allowed, the distance is -1.
     return near.where("levenshtein(a_signs, b_signs, allowed) >= 0").select("a", "b")
 
@@ -138,11 +135,16 @@ def repeated_lines(docs: DataFrame, least: float = 0.75) -> DataFrame:
     first = F.min(F.struct("doc", "line_no")).alias("first")
     distinct = staged(lines.groupBy("id").agg(first, F.count("*").alias("rows")), "line-firsts")
     long = lines.where("plain is not null")
-    runs = long.select("id", F.struct(runs_of(F.col("plain")).alias("runs"), word_bits(F.col("plain")).alias("seen")).alias("line"))
-    runs = staged(runs.groupBy("id").agg(F.first("line").alias("line")).select("id", "line.*"), "line-runs")
-    shared = shared_buckets(runs.select(F.explode("runs").alias("bucket"), "id", "seen"))
-    links = staged(similar(leader_pairs(shared), long, least), "line-links")
-    links = links.union(similar(pairs_across(shared, connected_components(links), may_be_similar(least)), long, least))
+    runs = long.select("id", runs_of(F.col("plain")).alias("runs"))
+    runs = staged(runs.groupBy("id").agg(F.first("runs").alias("runs")), "line-runs")
+    shared = shared_buckets(runs.select(F.explode("runs").alias("bucket"), "id"))
+    # Most lines meet no other, so only the words of the rest are looked at.
+    meeting = small(staged(shared.select("id").distinct(), "meeting-lines"))
+    words = long.select("id", "plain").join(meeting, "id").select("id", F.struct(word_bits(F.col("plain")).alias("seen"), word_signs(F.col("plain")).alias("signs")).alias("line"))
+    words = staged(words.groupBy("id").agg(F.first("line").alias("line")).select("id", "line.*"), "line-words")
+    links = staged(similar(leader_pairs(shared), words, least), "line-links")
+    across = staged(pairs_across(shared, connected_components(links), words, may_be_similar(least)), "line-pairs")
+    links = links.union(similar(across, words, least))
     groups = staged(connected_components(links), "line-groups")
 
     grouped = distinct.join(small(groups), "id").select("id", "first", "component")

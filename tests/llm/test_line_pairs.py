@@ -56,3 +56,13 @@ def test_word_bits_never_rule_out_a_similar_pair(spark):
     pairs = spark.createDataFrame(rows, "a string, b string, alike boolean")
     pairs = pairs.select("alike", lines.word_bits(F.col("a")).alias("x"), lines.word_bits(F.col("b")).alias("y"))
     assert pairs.where("alike").where(~lines.may_be_similar(0.75)(F.col("x"), F.col("y"))).count() == 0
+
+
+def test_long_lines_that_only_quote_the_same_words_are_not_compared(spark):
+    r = random.Random(6)
+    quote = [f"quoted{i}" for i in range(20)]
+    made_up = [" ".join([*quote, *(f"{r.random():.9f}" for _ in range(n))]) for n in (150, 160, 170, 180)]
+    rows = [(a, b) for a, b in combinations(made_up, 2)]
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    pairs = pairs.select(lines.word_bits(F.col("a")).alias("x"), lines.word_bits(F.col("b")).alias("y"))
+    assert pairs.where(lines.may_be_similar(0.75)(F.col("x"), F.col("y"))).count() == 0

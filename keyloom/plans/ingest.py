@@ -201,14 +201,12 @@ def waiting_lines(workspace: Workspace, batch: int) -> DataFrame:
     return waiting.select("run", "line_no", "entity", "text")
 
 
-def join_archive(late: DataFrame, workspace: Workspace, spec: TableSpec, batch: int) -> None:
+def join_archive(late: DataFrame, workspace: Workspace, spec: TableSpec) -> None:
     """Add accepted lines to the archive of runs applied earlier.  A line is
     known by its run and number, so doing it again doubles nothing."""
-    runs = bounded_broadcast(late.select(spec.lineage_column).distinct())
-    archived = read_archive(workspace.spark, workspace.path("archive"), spec).join(runs, spec.lineage_column, "left_semi")
-    path = workspace.path("joined", f"batch={batch}", spec.name)
-    archived.unionByName(late).dropDuplicates([spec.lineage_column, "line_no"]).write.mode("overwrite").parquet(path)
-    write_archive(workspace.spark.read.parquet(path), workspace.path("archive"), spec)
+    line, archive = [spec.lineage_column, "line_no"], workspace.path("archive")
+    archived = read_archive(workspace.spark, archive, spec).select(*line)
+    write_archive(late.dropDuplicates(line).join(archived, line, "left_anti"), archive, spec, add=True)
 
 
 def ingest(
@@ -297,7 +295,7 @@ def ingest(
             write_archive(accepted, workspace.path("archive"), spec)
         else:
             write_archive(accepted.join(applied, "run", "left_semi"), workspace.path("archive"), spec)
-            join_archive(accepted.join(applied, "run", "left_anti"), workspace, spec, batch)
+            join_archive(accepted.join(applied, "run", "left_anti"), workspace, spec)
         newest_rows(classified, spec).write.mode("overwrite").parquet(versions.version_path(workspace.path("changes", name), batch))
 
     # The ledger is written last: a run is logged only once its data is in.

@@ -27,7 +27,7 @@ from keyloom.functions import entity_from_path, run_from_path
 from keyloom.operators.chunks import number_file_lines
 from keyloom.operators.classify import classify, parent_keys
 from keyloom.plans.ingest import current_table, entity_rows, ingest, next_batch, seed_ledger, waiting_lines
-from keyloom.sources.files import spread
+from keyloom.sources.files import replacing_folders, spread
 from keyloom.sources.tables import TableFolder, Workspace, many_folders
 from keyloom.sources.uploads import entity_lines, known_uploads
 from keyloom.spec import ENTITIES, get_spec
@@ -47,9 +47,7 @@ def land_upload_files(uploads: DataFrame, upload_lines: DataFrame, landing: str)
     """
     lines = entity_lines(uploads, upload_lines, keep_blank=True).withColumnRenamed("upload_id", "run")
     files = spread(lines, "entity", "run").sortWithinPartitions("entity", "run", "line_no")
-    files.select("entity", "run", "text").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "entity", "run"
-    ).text(landing)
+    replacing_folders(files.select("entity", "run", "text")).partitionBy("entity", "run").text(landing)
 
 
 def landed_stream(spark: SparkSession, landing: str) -> DataFrame:

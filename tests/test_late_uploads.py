@@ -1,5 +1,6 @@
 """Uploads and employees that come too late or too early (all rows are made up)."""
 
+import glob
 import os
 
 import pytest
@@ -78,3 +79,21 @@ def test_later_batches_keep_retried_employees(spark, scratch):
     later = ingest.ingest_uploads(spark, root, ENTITIES, True, workspace=ws)
     assert later.batch == 3 and table(later.tables["hired_employees"]) == COMPLETE
     assert archived(ws) == ARCHIVED
+
+
+def test_retried_employees_join_the_archive_beside_what_is_there(spark, scratch, monkeypatch):
+    root, ws = backlog_tables(spark, os.path.join(scratch, "in")), Workspace(spark, os.path.join(scratch, "ws"))
+    result = ingest.ingest_uploads(spark, root, ENTITIES, True, workspace=ws)
+    files = set(glob.glob(ws.path("archive", "hired_employees", "run=*", "part-*")))
+
+    def fail(*args):
+        raise RuntimeError("disk full")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(ingest, "newest_rows", fail)
+        retry_orphans(result, HIRED_EMPLOYEES)
+    assert archived(ws) == ARCHIVED
+    # The retry is taken up after the lines have joined: they do not join twice.
+    assert table(retry_orphans(result, HIRED_EMPLOYEES)[0]) == COMPLETE
+    assert archived(ws) == ARCHIVED
+    assert files < set(glob.glob(ws.path("archive", "hired_employees", "run=*", "part-*")))

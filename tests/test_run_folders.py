@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from keyloom.sources.files import read_archive, read_landed_lines, write_archive
+from keyloom.sources.files import read_archive, read_landed_lines, write_archive, write_backup, write_chunks
 from keyloom.spec import get_spec
 
 
@@ -19,6 +19,14 @@ def test_many_small_runs_are_written_by_several_tasks(spark, scratch):
     assert read_archive(spark, scratch, spec).count() == 60
 
 
+def test_a_small_run_is_a_single_file(spark, scratch):
+    lines = spark.range(6).selectExpr("'jobs' as entity", "concat('r', id) as run", "1L as ordinal", "'1,Cook' as text")
+    write_chunks(lines, scratch, {"jobs": get_spec("jobs")}, 10)
+    write_backup(spark.sql("select 1L as id, 'r1' as run"), scratch, "backup", "b1")
+    folders = [*glob.glob(f"{scratch}/entity=jobs/run=*"), *glob.glob(f"{scratch}/backup/run=r1/*")]
+    assert len(folders) == 7 and all(len(os.listdir(folder)) == 1 for folder in folders)
+
+
 def test_folders_are_listed_by_few_tasks(spark, scratch):
     rows = spark.range(40).selectExpr("'jobs' as entity", "concat('r', id) as run", "'1,Cook' as text")
     rows.write.mode("append").partitionBy("entity", "run").text(scratch)
